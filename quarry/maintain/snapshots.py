@@ -1,0 +1,138 @@
+"""Versioned, bucketed table snapshots with atomic multi-table commits.
+
+Parquet tables cannot be updated in place, so maintained tables live in a
+snapshot store::
+
+    <root>/v000000003-<id>/<table>/bucket=<b>/part-*.parquet   data written by version 3
+    <root>/_commits/000000003.json                         commit record of version 3
+
+Each table is split into buckets by a key expression (a key range for order
+tables, a key hash for replicated tables). A version rewrites only the
+buckets its changes touch; its commit record maps every live bucket of every
+table to the version folder holding it, so untouched buckets are shared with
+earlier versions. The commit record is created last and only if absent:
+until it exists no reader sees the version, and a second writer of the same
+version fails instead of overwriting. Readers take the newest commit. Nothing
+is ever modified or removed in place.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quarry.sources import fs
+
+BUCKET = "bucket"
+
+
+def _vdir(version: int) -> str:
+    return f"v{version:09d}"
+
+
+class SnapshotStore:
+    """A set of bucketed tables under ``root`` that change together."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, T.StructType],
+        buckets: Mapping[str, Column],
+        keys: Mapping[str, list[str]],
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = dict(schemas)
+        self.buckets = dict(buckets)
+        self.keys = {n: list(k) for n, k in keys.items()}
+
+    # -- commits -----------------------------------------------------------
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:09d}.json"
+
+    def versions(self) -> list[int]:
+        names = fs.list_files(self.spark, f"{self.root}/_commits")
+        return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json"))
+
+    def latest(self) -> int | None:
+        v = self.versions()
+        return v[-1] if v else None
+
+    def is_committed(self, version: int) -> bool:
+        return fs.exists(self.spark, self._commit_path(version))
+
+    def record(self, version: int | None = None) -> dict:
+        version = self.latest() if version is None else version
+        if version is None:
+            return {"version": None, "tables": {n: {} for n in self.schemas}, "stats": {}}
+        return json.loads(fs.read_small_text(self.spark, self._commit_path(version)))
+
+    # -- reading -----------------------------------------------------------
+    def read(self, table: str, version: int | None = None, only_buckets=None) -> DataFrame:
+        """The table as of ``version`` (default: newest), optionally only
+        some buckets. Rows carry no bucket column."""
+        placed = self.record(version)["tables"].get(table, {})
+        wanted = placed if only_buckets is None else {b: v for b, v in placed.items() if int(b) in only_buckets}
+        schema = self.schemas[table]
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/{v}/{table}/{BUCKET}={b}" for b, v in sorted(wanted.items(), key=lambda x: int(x[0]))]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    # -- writing -----------------------------------------------------------
+    def bucket_of(self, table: str, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, self.buckets[table])
+
+    def touched_buckets(self, table: str, keys: DataFrame) -> set[int]:
+        """Bucket numbers of the given key rows (at most the number of
+        buckets, so this small set is brought to the driver)."""
+        rows = self.bucket_of(table, keys).select(BUCKET).distinct().collect()
+        return {int(r[BUCKET]) for r in rows}
+
+    def commit(
+        self,
+        version: int,
+        rewritten: Mapping[str, tuple[DataFrame, set[int] | None]],
+        stats: Mapping[str, object] | None = None,
+    ) -> dict:
+        """Write a new version and commit it.
+
+        ``rewritten`` maps a table to its new rows for a set of buckets
+        (``None`` means all buckets: the table is replaced). Buckets in the
+        set that receive no rows disappear; buckets outside it are kept from
+        the previous version. Tables not named are carried over unchanged.
+        """
+        previous = self.record()
+        tables = {n: dict(previous["tables"].get(n, {})) for n in self.schemas}
+        # A fresh folder per attempt: a retried version never writes into
+        # the leftovers of a failed attempt, which no commit references.
+        vdir = f"{_vdir(version)}-{uuid.uuid4().hex[:8]}"
+        for name, (df, touched) in rewritten.items():
+            out = f"{self.root}/{vdir}/{name}"
+            # Range-partition on (bucket, key) so each task writes one
+            # contiguous, sorted key range and large buckets still split.
+            order = [F.col(BUCKET)] + [F.col(k) for k in self.keys[name]]
+            rows = self.bucket_of(name, df.select(*self.schemas[name].fieldNames()))
+            rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(BUCKET).parquet(out)
+            written = {int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, out) if d.startswith(f"{BUCKET}=")}
+            kept = {} if touched is None else {b: v for b, v in tables[name].items() if int(b) not in touched}
+            kept.update({str(b): vdir for b in written})
+            tables[name] = kept
+        rec = {"version": version, "tables": tables, "stats": dict(stats or {})}
+        fs.write_small_text(self.spark, self._commit_path(version), json.dumps(rec, sort_keys=True))
+        return rec
+
+
+def key_range_bucket(key: str, keys_per_bucket: int) -> Column:
+    """Bucket by key range: keys ``[b × n, (b + 1) × n)`` share bucket ``b``."""
+    return F.floor(F.col(key) / F.lit(keys_per_bucket)).cast("int")
+
+
+def key_hash_bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")

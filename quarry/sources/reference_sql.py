@@ -38,3 +38,10 @@ STAGED_COUNTS_SQL = "\nUNION ALL\n".join(
     for n in ("dss_region", "dss_nation", "dss_supplier", "dss_customer", "dss_part", "dss_partsupp", "dss_orders", "dss_lineitem")
 )
 """Row counts of the eight tables after a first staging run."""
+
+FULL_LOAD_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS cnt FROM {n}"
+    for n in ("dss_region", "dss_nation", "dss_supplier", "dss_customer", "dss_part", "dss_partsupp",
+              "dss_orders", "dss_lineitem", "dss_delete_keys")
+)
+"""Row counts of the tables the standard rules copy (all dss_ tables but the new ones)."""
