@@ -33,8 +33,11 @@ def payload_columns(changes: DataFrame, key: str, seq: str, op: str, extra: Sequ
 
 
 def distinct_changes(changes: DataFrame, seq: str = "seq") -> DataFrame:
-    """The feed with re-delivered changes (same ``seq``) counted once."""
-    return changes.dropDuplicates([seq])
+    """The feed with re-delivered changes counted once. A re-delivered change
+    is an exact copy with the same ``seq`` (it is in every projection), so an
+    exact-row distinct removes it; it runs as a hash aggregate combined
+    map-side."""
+    return changes.distinct()
 
 
 def latest_per_key(changes: DataFrame, key: str, seq: str, columns: Sequence[str]) -> DataFrame:

@@ -40,7 +40,7 @@ def convert_changes(
 ) -> DataFrame:
     """``seq, <converted columns>, error`` per distinct change; ``error``
     names the failing columns joined by ``,`` (null when none fails)."""
-    distinct = changes.dropDuplicates([seq])
+    distinct = changes.select(seq, *conversions).distinct()
     errors = F.concat_ws(
         ",", *[F.when(failed(c, t), F.lit(c)) for c, t in conversions.items()]
     )
@@ -70,7 +70,7 @@ def quarantine(
     ``folder/good`` and failing rows with their reasons to
     ``folder/rejected``, and report whether the failures pass
     ``max_errors`` (the table is then suspended: nothing should be applied)."""
-    distinct = changes.dropDuplicates([seq])
+    distinct = changes.distinct()
     result = convert_changes(distinct, conversions, seq)
     keep = [c for c in distinct.columns if c not in conversions]
     joined = distinct.select(*keep).join(result, seq)
@@ -127,7 +127,7 @@ def limit_lobs(
 ) -> DataFrame:
     """``seq, <text columns>, <binary columns>, cut`` per distinct change,
     values cut to ``limit`` bytes; ``cut`` tells whether any was cut."""
-    distinct = changes.dropDuplicates([seq])
+    distinct = changes.select(seq, *text_columns, *binary_columns).distinct()
     any_cut = None
     for c in list(text_columns) + list(binary_columns):
         cond = F.coalesce(F.octet_length(F.col(c)) > limit, F.lit(False))
@@ -147,7 +147,7 @@ def lob_cut_log(
     seq: str = "seq",
 ) -> DataFrame:
     """One row per cut value: ``seq, column_name, original_bytes``."""
-    distinct = changes.dropDuplicates([seq])
+    distinct = changes.select(seq, *columns).distinct()
     entries = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.octet_length(F.col(c)).cast("bigint").alias("original_bytes")) for c in columns]
     )

@@ -109,8 +109,12 @@ def distinct_rows(
 ) -> DataFrame:
     """Remove exact copies from ``df``, given columns that identify a row.
 
-    With no identifying columns the table holds no copies and is returned as
-    it is (projected).
+    The projection keeps the identifying columns, so two projected rows are
+    equal exactly when they come from copies of one row; a distinct over all
+    projected columns then removes the copies. It plans as a hash aggregate
+    with no aggregate buffers, combined map-side before the shuffle. With no
+    identifying columns the table holds no copies and is returned as it is
+    (projected).
     """
     keys = list(keys)
     if columns is not None:
@@ -119,7 +123,7 @@ def distinct_rows(
         df = df.select(*[k for k in keys if k not in names], *cols)
     if not keys:
         return df
-    return df.dropDuplicates(keys)
+    return df.distinct()
 
 
 class _LazyFrame:
