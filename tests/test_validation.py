@@ -129,3 +129,25 @@ def test_segment_heads(spark, request, folder_name):
     assert_same(got, duck(folder).execute(reference_sql("delete_key_heads")).fetchall(), ordered=False)
     small = segment_heads(keys, "refresh_set", ["d_orderkey"], 2).collect()
     assert max(r["position"] for r in small) == 2
+
+
+def test_answer_files_round_trip_and_verify(spark, sf001):
+    from quarry.plans.business import pricing_summary, top_supplier
+    from quarry.validation.answer_files import read_answer, store_answers, verify_answers, write_answer
+
+    t = Tables.load(spark, sf001)
+    q1 = pricing_summary(t)
+    path = new_work_dir(spark, "ans")
+    write_answer(q1, path)
+    back = read_answer(spark, path, q1.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, q1.collect()))
+    folder = new_work_dir(spark, "stored")
+    store_answers(t, folder)
+    got = verify_answers(t, folder).collect()
+    assert len(got) == 22 and all(r.verdict == "pass" and r.mismatches == 0 for r in got)
+    # A stored answer with a planted fault is caught: a made-up extra supplier row.
+    bad = new_work_dir(spark, "bad")
+    fake = top_supplier(t).limit(1).withColumn("s_suppkey", F.lit(-1).cast("bigint"))
+    write_answer(top_supplier(t).unionByName(fake), f"{bad}/q15")
+    q15 = verify_answers(t, bad, numbers=[15]).first()
+    assert q15.verdict == "fail" and q15.mismatches == 1 and q15.expected_rows == q15.actual_rows + 1
