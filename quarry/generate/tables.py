@@ -188,29 +188,27 @@ def _part_name_steps(df: DataFrame, p92: str) -> DataFrame:
     """Adds ``_c0`` … ``_c4``: the colour indexes of a part's name.
 
     Step ``t`` (0..4) of a shuffle that starts from list order swaps position
-    ``t`` with a drawn position ``s_t`` in ``t..91``; the name is the first
-    five positions afterwards. Only the positions touched so far can differ
-    from their index, so each step looks them up in a short list instead of
-    materialising the 92-element order, one projection per step.
+    ``t`` with a drawn position ``s_t`` in ``t..91``, and the name is the
+    first five positions afterwards. Since ``s_t >= t``, the value taken at
+    step ``t`` is the one an earlier step ``j`` moved to ``s_t`` (the latest
+    ``j`` with ``s_j = s_t``), or ``s_t`` itself; what step ``j`` moved there
+    is the value then at position ``j``, found the same way from the latest
+    earlier ``i`` with ``s_i = j``. Each step is a short chain of
+    comparisons with earlier steps, one projection per step.
     """
     n = len(lists.COLOURS)
     out = df.select(
         "*",
         *[uniform(value(F.col(p92), SEEDS["p_name"], t + 1), t, n - 1).cast("int").alias(f"_s{t}") for t in range(NAME_WORDS)],
     )
-    entries: list[tuple[Column, str]] = []
-
-    def lookup(q: Column) -> Column:
-        e = q
-        for pos, val in entries:
-            e = F.when(q == pos, F.col(val)).otherwise(e)
-        return e
-
     for t in range(NAME_WORDS):
-        s = F.col(f"_s{t}")
-        out = out.select("*", lookup(F.lit(t)).alias(f"_a{t}"), lookup(s).alias(f"_c{t}"))
-        entries.append((F.lit(t), f"_c{t}"))
-        entries.append((s, f"_a{t}"))
+        s_t = F.col(f"_s{t}")
+        moved = F.lit(t)
+        taken = s_t
+        for j in range(t):
+            moved = F.when(F.col(f"_s{j}") == F.lit(t), F.col(f"_a{j}")).otherwise(moved)
+            taken = F.when(F.col(f"_s{j}") == s_t, F.col(f"_a{j}")).otherwise(taken)
+        out = out.select("*", moved.alias(f"_a{t}"), taken.alias(f"_c{t}"))
     return out
 
 

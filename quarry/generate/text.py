@@ -57,10 +57,11 @@ def _vocabulary():
 
 _WORDS, _OFFSETS, _SIZES = _vocabulary()
 _LONGEST = max(len(w) for w in _WORDS)
-_WIDTH = _LONGEST + 1
-_PACKED = "".join(w.ljust(_WIDTH) for w in _WORDS)
-"""All words padded to one width in one string, so a word is a substring."""
 _AVG_TOKEN = sum(min(len(w) for w in part) + 1 for part in SENTENCE) / len(SENTENCE)
+_VOCABULARY = " ".join(_WORDS)
+"""All words in one string; split once into a constant array."""
+_PER_HASH = 4
+"""Words chosen by one 64-bit hash, 16 bits each."""
 
 
 def filler_text(key: Column, seed: int, lo: int, hi: int) -> Column:
@@ -68,19 +69,20 @@ def filler_text(key: Column, seed: int, lo: int, hi: int) -> Column:
 
     Enough words for ``hi`` characters are joined, and the text is cut at the
     first space at or after the drawn target length, so only whole words
-    remain. Plain column expressions only, so the column stays in generated
-    code.
+    remain. Word choices come 16 bits at a time from 64-bit hashes of
+    (key, seed, group); everything is a plain column expression.
     """
     top = max(lo, hi - _LONGEST)
     target = F.lit(lo) + F.pmod(F.xxhash64(key, F.lit(seed), F.lit(-1)), F.lit(top - lo + 1))
     count = int(math.ceil(hi / _AVG_TOKEN)) + 2
-    packed = F.lit(_PACKED)
+    words = F.split(F.lit(_VOCABULARY), " ", -1)
+    hashes = [F.xxhash64(key, F.lit(seed), F.lit(g)) for g in range((count + _PER_HASH - 1) // _PER_HASH)]
     tokens = []
     for j in range(count):
         part = j % len(SENTENCE)
-        pick = F.pmod(F.xxhash64(key, F.lit(seed), F.lit(j)), F.lit(_SIZES[part]))
-        start = ((pick + F.lit(_OFFSETS[part])) * F.lit(_WIDTH) + F.lit(1)).cast("int")
-        tokens.append(F.rtrim(F.substr(packed, start, F.lit(_WIDTH))))
+        bits = F.shiftright(hashes[j // _PER_HASH], 16 * (j % _PER_HASH)).bitwiseAND(F.lit(0xFFFF))
+        pick = F.pmod(bits, F.lit(_SIZES[part]))
+        tokens.append(F.element_at(words, (pick + F.lit(_OFFSETS[part] + 1)).cast("int")))
     text = F.concat_ws(" ", *tokens)
     cut = F.call_function("locate", F.lit(" "), text, (target + F.lit(1)).cast("int"))
     return F.when(cut > 0, F.substring(text, F.lit(1), cut - F.lit(1))).otherwise(text)
