@@ -28,3 +28,12 @@ def order_chunk(spark: SparkSession, sf: float, chunks: int, step: int) -> DataF
 
 
 
+
+
+def staged_tables(spark: SparkSession, output: str):
+    """The eight tables of a generated data set at ``output``, as a
+    :class:`~quarry.tables.Tables` bundle of their committed versions."""
+    from quarry.sources.staging import read_staged
+    from quarry.tables import TABLE_NAMES, Tables
+
+    return Tables(spark, {n: read_staged(spark, f"{output.rstrip('/')}/{n}") for n in TABLE_NAMES})

@@ -101,8 +101,12 @@ def test_generated_rules(spark):
 
 
 def test_generated_dataset_keys_hold(spark):
-    frames = dataset_frames(spark, 0.01)
-    t = Tables(spark, frames)
+    from quarry.generate.dataset import staged_tables
+
+    out = new_work_dir(spark, "gen")
+    generate_dataset(spark, 0.01, out)
+    t = staged_tables(spark, out)
+    frames = {n: t[n] for n in SPECS}
     counts = {r.table_name: r.cnt for r in checks.row_counts(t).collect()}
     assert counts["dss_supplier"] == 100 and counts["dss_customer"] == 1500 and counts["dss_part"] == 2000
     assert counts["dss_partsupp"] == 8000 and counts["dss_orders"] == 15000
@@ -111,8 +115,8 @@ def test_generated_dataset_keys_hold(spark):
     assert checks.check_schema(t).count() == 0
     for name, df in frames.items():
         assert df.columns == SPECS[name].column_names
-    complaints = frames["dss_supplier"].filter(F.col("s_comment").rlike("Customer.*(Complaints|Recommends)"))
-    assert complaints.count() >= 0
+    marked = frames["dss_supplier"].filter(F.col("s_comment").rlike("Customer.*(Complaints|Recommends)"))
+    assert marked.count() <= counts["dss_supplier"]
 
 
 def test_generation_is_partition_invariant(spark):
