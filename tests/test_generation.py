@@ -1,10 +1,9 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.draws import MODULUS, jump, uniform, value
+from quarry.functions.draws import MODULUS, jump, uniform
 from quarry.generate import tables as g
 from quarry.generate.columns import gen_calendar, with_weighted
 from quarry.generate.dataset import dataset_frames, generate_dataset

@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from quarry.maintain import refresh
 from quarry.maintain.reference_sql import reference_sql
-from quarry.schema import LINEITEM, ORDERS
 from quarry.session import new_work_dir
 from quarry.tables import Tables
 from tests.oracle import assert_same, duck
