@@ -57,13 +57,15 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
     """SQL ``left_key NOT IN (SELECT right_key FROM right)``.
 
     Unlike a plain anti join, one null on the right rejects every row, and a
-    null left key is never kept. The null test is a small global aggregate
-    evaluated once as a scalar subquery.
+    null left key is kept only when the right side is empty. The right side's
+    row and null counts form one small global aggregate, evaluated once as
+    scalar subqueries.
     """
     right_keys = right.select(F.col(right_key).alias("__k"))
-    has_null = right_keys.agg(F.max(F.col("__k").isNull().cast("int")).alias("__n"))
+    stats = right_keys.agg(F.count(F.lit(1)).alias("__n"), F.count_if(F.col("__k").isNull()).alias("__nulls"))
+    rows, nulls = stats.select("__n").scalar(), stats.select("__nulls").scalar()
     kept = left.join(right_keys, left[left_key] == right_keys["__k"], "left_anti")
-    return kept.filter(F.col(left_key).isNotNull() & (F.coalesce(has_null.scalar(), F.lit(0)) == 0))
+    return kept.filter((nulls == 0) & (F.col(left_key).isNotNull() | (rows == 0)))
 
 
 def histogram_of_counts(
