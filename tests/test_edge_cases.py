@@ -120,3 +120,63 @@ def test_not_in_with_a_null_rejects_everything(spark):
     assert not_in(left, "k", with_null, "k").count() == 0
     # NOT IN an empty set holds for every row, a null key included.
     assert not_in(left, "k", right.filter(F.lit(False)), "k").count() == 3
+
+
+def test_large_volume_threshold_is_strict(spark):
+    # Made-up orders: one summing to exactly 300 units (out), one to 301 (in).
+    rows = [line(1, k, qty="50") for k in range(1, 7)] + [line(2, k, qty="50") for k in range(1, 7)] + [line(2, 7, qty="1")]
+    cust = [(1, "Customer#000000001", "a", 1, None, M("1.00"), "BUILDING", None)]
+    orders = [_order(1), _order(2)]
+    t = Tables.of(spark, dss_lineitem=lines_df(spark, rows), dss_orders=spark.createDataFrame(orders, ORDERS.struct()),
+                  dss_customer=spark.createDataFrame(cust, CUSTOMER.struct()))
+    got = [(r.o_orderkey, r.sum_qty) for r in business.large_volume_customer(t).collect()]
+    assert got == [(2, M("301.00"))]
+
+
+def test_small_quantity_threshold_is_strict(spark):
+    from quarry.schema import PART
+
+    # Made-up part 1 lines: quantities 2, 10, 18 (average 10, a fifth is 2 -> the
+    # 2-unit line is not below it); part 2: 1, 10, 19 (the 1-unit line counts).
+    rows = [line(1, 1, qty="2", part=1), line(1, 2, qty="10", part=1), line(1, 3, qty="18", part=1),
+            line(2, 1, qty="1", part=2, price="70.00"), line(2, 2, qty="10", part=2), line(2, 3, qty="19", part=2)]
+    parts = [(p, "n", "Manufacturer#1", "Brand#23", "T", 1, "MED BOX", M("1.00"), None) for p in (1, 2)]
+    t = Tables.of(spark, dss_lineitem=lines_df(spark, rows), dss_part=spark.createDataFrame(parts, PART.struct()))
+    assert business.small_quantity_revenue(t).first().avg_yearly == 10.0
+
+
+def _region_tables(spark):
+    from quarry.schema import REGION
+
+    region = spark.createDataFrame([(3, "OCCIDENS", None)], REGION.struct())
+    nation = spark.createDataFrame([(6, "GALLOREN", 3, None), (7, "DUNMARCH", 3, None)], NATION.struct())
+    return region, nation
+
+
+def test_min_cost_supplier_keeps_ties(spark):
+    from quarry.schema import PART, PARTSUPP
+
+    region, nation = _region_tables(spark)
+    supp = [(k, f"Supplier#{k:09d}", "a", 6, "16-000-000-0000", M(f"{k}.00"), None) for k in (1, 2, 3)]
+    part = [(1, "n", "Manufacturer#1", "Brand#11", "SMALL PLATED BRASS", 15, "SM BOX", M("1.00"), None)]
+    ps = [(1, 1, 5, M("10.00"), None), (1, 2, 5, M("10.00"), None), (1, 3, 5, M("11.00"), None)]
+    t = Tables.of(spark, dss_region=region, dss_nation=nation, dss_supplier=spark.createDataFrame(supp, SUPPLIER.struct()),
+                  dss_part=spark.createDataFrame(part, PART.struct()), dss_partsupp=spark.createDataFrame(ps, PARTSUPP.struct()))
+    got = [r.s_name for r in business.min_cost_supplier(t).collect()]
+    assert got == ["Supplier#000000002", "Supplier#000000001"]
+
+
+def test_part_promotion_needs_shipments(spark):
+    from quarry.schema import PART, PARTSUPP
+
+    _, nation = _region_tables(spark)
+    supp = [(k, f"Supplier#{k:09d}", "a", 7, "17-000-000-0000", M("1.00"), None) for k in (1, 2)]
+    part = [(1, "forest green", "Manufacturer#1", "Brand#11", "T", 1, "SM BOX", M("1.00"), None)]
+    # Made-up stock: supplier 1 holds 100 and shipped 150 in 1994 (100 > 75);
+    # supplier 2 holds plenty but never shipped the part, so it does not qualify.
+    ps = [(1, 1, 100, M("1.00"), None), (1, 2, 9999, M("1.00"), None)]
+    rows = [line(1, 1, supp=1, part=1, qty="150", ship=D(1994, 5, 1)), line(2, 1, supp=1, part=1, qty="10", ship=D(1995, 5, 1))]
+    t = Tables.of(spark, dss_nation=nation, dss_supplier=spark.createDataFrame(supp, SUPPLIER.struct()),
+                  dss_part=spark.createDataFrame(part, PART.struct()), dss_partsupp=spark.createDataFrame(ps, PARTSUPP.struct()),
+                  dss_lineitem=lines_df(spark, rows))
+    assert [r.s_name for r in business.part_promotion(t).collect()] == ["Supplier#000000001"]
