@@ -16,7 +16,7 @@ from quarry.llm.languages import in_known_language, learn_filters
 from quarry.llm.secrets import without_secrets
 from quarry.llm.simhash import one_of_each_class
 from quarry.llm.stored import stored
-from quarry.llm.subwords import decode_pieces, piece_model_path, sample_segmentations
+from quarry.llm.subwords import piece_model_path, segmentations_with_digest
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +41,7 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def segmentations(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sampled segmentations into pieces, with a digest of the text they decode to."""
-    decoded = decode_pieces(sample_segmentations(docs, piece_model_path()), piece_model_path())
-    return decoded.select(F.col("id").alias("doc_id"), "sample", "pieces", "log_prob", "inclusion", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return segmentations_with_digest(docs, piece_model_path())
 
 
 STAGES = [

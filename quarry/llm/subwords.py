@@ -33,7 +33,7 @@ from quarry.llm.text_buffers import SegmentHash, mixed, text_blocks
 
 SAMPLES = 2
 SEED = 42
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -335,19 +335,21 @@ def _open_edges(lattice: Lattice, edges: np.ndarray, barred: np.ndarray) -> tupl
 
 
 def sample_segmentations(
-    df: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", samples: int = SAMPLES, seed: int = SEED
+    df: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", samples: int = SAMPLES, seed: int = SEED, decoded: bool = False
 ) -> DataFrame:
     """(id, sample, pieces, log_prob, inclusion): up to ``samples`` distinct segmentations
     of every text, numbered from 1.
 
     ``log_prob`` is the segmentation's log-probability and ``inclusion`` the probability of
     being among the results, given the highest perturbed value left out; their quotient
-    weights a result. A text with fewer segmentations gives all it has; null and empty texts
+    weights a result. With ``decoded`` a further column of that name has the text that the
+    pieces give again, without a second pass. A text with fewer segmentations gives all it has; null and empty texts
     have one, without pieces. Rows with equal ids and texts give equal results.
     """
     key = F.xxhash64(F.col(id_col).cast("string"), F.lit(seed))
     rows = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), key.alias("key"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, sample int, pieces array<int>, log_prob double, inclusion double"
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, sample int, pieces array<int>, log_prob double, inclusion double" + ", decoded string" * decoded
+    names = ["id", "sample", "pieces", "log_prob", "inclusion"] + ["decoded"] * decoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(model_path)
@@ -362,16 +364,16 @@ def sample_segmentations(
                     ends = np.r_[0, np.cumsum(widths)][np.r_[0, np.cumsum(counts)]]
                     with np.errstate(over="ignore"):
                         inclusion = -np.expm1(-np.exp(log_path - left_out[text]))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch.column(0).take(pa.array(text + block.first)),
-                            pa.array(np.full(len(text), number + 1, np.int32)),
-                            pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(pieces.astype(np.int32))),
-                            pa.array(log_path),
-                            pa.array(inclusion),
-                        ],
-                        ["id", "sample", "pieces", "log_prob", "inclusion"],
-                    )
+                    columns = [
+                        batch.column(0).take(pa.array(text + block.first)),
+                        pa.array(np.full(len(text), number + 1, np.int32)),
+                        pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(pieces.astype(np.int32))),
+                        pa.array(log_path),
+                        pa.array(inclusion),
+                    ]
+                    if decoded:
+                        columns.append(pa.array(words.decode(pieces, np.diff(ends)), pa.string()))
+                    yield pa.RecordBatch.from_arrays(columns, names)
 
     return rows.mapInArrow(run, schema)
 
@@ -400,8 +402,12 @@ def piece_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def document_segmentations_job(spark: SparkSession, folder: str) -> DataFrame:
+def segmentations_with_digest(documents: DataFrame, model_path: str) -> DataFrame:
     """Two sampled segmentations of every document, and a digest of the text they decode to."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
-    decoded = decode_pieces(sample_segmentations(documents, piece_model_path()), piece_model_path())
-    return decoded.select(F.col("id").alias("doc_id"), "sample", "pieces", "log_prob", "inclusion", F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = sample_segmentations(documents, model_path, decoded=True)
+    return found.select(F.col("id").alias("doc_id"), "sample", "pieces", "log_prob", "inclusion", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_segmentations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`segmentations_with_digest` of all documents."""
+    return segmentations_with_digest(spark.read.parquet(f"{folder}/documents.parquet"), piece_model_path())
