@@ -39,9 +39,11 @@ REDACTED = "[secret]"
 
 
 def may_hold_secrets(text: Column) -> Column:
-    """Whether a part of any kind occurs in the text."""
-    patterns = (f"(?i:{p[4:]})" if p.startswith("(?i)") else f"(?:{p})" for _, p, *_ in PATTERNS)
-    return F.coalesce(text.rlike("|".join(patterns)), F.lit(False))
+    """Whether the text can have a secret: one that counts alone, as weak parts need one.
+    This only looks for fixed strings and long runs, so most texts are passed over quickly."""
+    lower = F.lower(text)
+    named = lower.contains("passw") | lower.contains("secret") | lower.contains("token") | lower.contains("api") | lower.contains("akia")
+    return F.coalesce(named | text.rlike("[0-9a-f]{32}"), F.lit(False))
 
 
 def secret_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
