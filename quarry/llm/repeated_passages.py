@@ -51,10 +51,10 @@ def anchored_runs(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray
     return text[new], starts[new], starts[np.r_[new[1:], len(starts)] - 1] if len(new) else new, low[new]
 
 
-def shared_anchor_filter(texts: DataFrame, length: int) -> np.ndarray:
+def shared_anchor_filter(texts: DataFrame, length: int) -> tuple[np.ndarray, int]:
     """One bit for each value of an anchor's leading hash bits: set if an anchor of that
     value stands in more than one text. Its size is fixed; with more anchors than bits it
-    lets more text through, never less."""
+    lets more text through, never less. Also returns how often such anchors occur."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,11 +67,11 @@ def shared_anchor_filter(texts: DataFrame, length: int) -> np.ndarray:
 
     shared = texts.mapInArrow(anchors, "anchor bigint").groupBy("anchor").count().where("count > 1")
     bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int)))").alias("bits"))
+    words = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int)))").alias("bits"), F.sum("count").alias("places"))
     found = words.toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     out[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return out
+    return out, sum(found.column("places").to_pylist())
 
 
 def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -81,9 +81,11 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bytes, empty and null ones have none.
     """
     texts = df.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    shared = df.sparkSession.sparkContext.broadcast(shared_anchor_filter(texts, length))
+    anchor_bits, places = shared_anchor_filter(texts, length)
+    shared, groups = df.sparkSession.sparkContext.broadcast(anchor_bits), max(1, -(-places // ROWS_AT_ONCE))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 text, first, last, anchor = anchored_runs(block, length)
@@ -93,32 +95,52 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 data = block.data.tobytes()
                 parts = [data[a : b + length] for a, b in zip(first.tolist(), last.tolist())]
                 columns = [pa.array(anchor[hit].view(np.int64)), batch.column(0).take(pa.array(text + block.first)), pa.array(first - block.starts[text]), pa.array(parts, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "id", "start", "part"])
+                held.append(pa.RecordBatch.from_arrays(columns, ["anchor", "id", "start", "part"]))
+                if sum(map(len, held)) >= ROWS_AT_ONCE:
+                    yield _packed(held, groups)
+                    held = []
+        if held:
+            yield _packed(held, groups)
+
+    rows = texts.mapInArrow(passages, "group int, rows binary")
+    return rows.repartition(groups, "group").sortWithinPartitions("group").mapInArrow(_repeats(length), "id bigint, start bigint, end bigint")
 
-    rows = texts.mapInArrow(passages, "anchor bigint, id bigint, start bigint, part binary")
-    return rows.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(_repeats(length), "id bigint, start bigint, end bigint")
+
+def _packed(held: list[pa.RecordBatch], groups: int) -> pa.RecordBatch:
+    """The rows of each group of anchors, compressed together: text packs well, and row by
+    row it would make most of what is shuffled."""
+    rows = pa.Table.from_batches(held).combine_chunks()
+    group = (rows.column("anchor").to_numpy().view(np.uint64) % np.uint64(groups)).astype(np.int32)
+    order = np.argsort(group, kind="stable")
+    found, starts = np.unique(group[order], return_index=True)
+    packed = []
+    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(rows.take(pa.array(order[a:b])))
+        packed.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(packed, pa.binary())], ["group", "rows"])
 
 
 def _repeats(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        group, held = None, []
         for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= ROWS_AT_ONCE:
-                whole = pa.Table.from_batches(held).combine_chunks()
-                anchors = whole.column("anchor").to_numpy()
-                cut = int(np.argmax(anchors == anchors[-1]))
-                if cut:
-                    yield _found(whole.slice(0, cut).combine_chunks(), length)
-                held = whole.slice(cut).to_batches()
+            for number, rows in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if number != group and held:
+                    yield _found(pa.concat_tables(held), length)
+                    held = []
+                group = number
+                held.append(pa.ipc.open_stream(rows.as_buffer()).read_all())
         if held:
-            yield _found(pa.Table.from_batches(held).combine_chunks(), length)
+            yield _found(pa.concat_tables(held), length)
 
     return run
 
 
 def _found(rows: pa.Table, length: int) -> pa.RecordBatch:
-    """The strings of whole anchor groups, sorted by id, that an earlier row of another id has."""
+    """The strings of a whole group of anchors that also stand in a smaller id."""
+    rows = rows.sort_by("id").combine_chunks()
     ids, begin = rows.column("id").to_numpy(), rows.column("start").to_numpy()
     parts = rows.column("part").combine_chunks()
     parts = parts.chunk(0) if isinstance(parts, pa.ChunkedArray) else parts
