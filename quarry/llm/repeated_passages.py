@@ -26,7 +26,7 @@ from quarry.llm.text_buffers import SegmentHash, TextBlock, text_blocks
 
 LENGTH = 50
 ANCHOR = 24
-FILTER_BITS = 27
+ANCHOR_BITS, FILTER_BITS = 40, 27
 ROWS_AT_ONCE = 1 << 17
 
 
@@ -63,11 +63,11 @@ def shared_anchor_filter(texts: DataFrame, length: int) -> tuple[np.ndarray, int
                 order = np.lexsort((anchor, text))
                 text, anchor = text[order], anchor[order]
                 once = np.r_[True, (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])][: len(text)]
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[once].view(np.int64))], ["anchor"])
+                yield pa.RecordBatch.from_arrays([pa.array((anchor[once] >> np.uint64(64 - ANCHOR_BITS)).view(np.int64))], ["anchor"])
 
     shared = texts.mapInArrow(anchors, "anchor bigint").groupBy("anchor").count().where("count > 1")
-    bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int)))").alias("bits"), F.sum("count").alias("places"))
+    bit = F.shiftright("anchor", ANCHOR_BITS - FILTER_BITS)
+    words = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftright(anchor, {ANCHOR_BITS - FILTER_BITS}) & 63 as int)))").alias("bits"), F.sum("count").alias("places"))
     found = words.toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     out[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
@@ -111,12 +111,12 @@ def _packed(held: list[pa.RecordBatch], groups: int) -> pa.RecordBatch:
     row it would make most of what is shuffled."""
     rows = pa.Table.from_batches(held).combine_chunks()
     group = (rows.column("anchor").to_numpy().view(np.uint64) % np.uint64(groups)).astype(np.int32)
-    order = np.argsort(group, kind="stable")
+    rows, order = rows.drop_columns("anchor"), np.argsort(group, kind="stable")
     found, starts = np.unique(group[order], return_index=True)
     packed = []
     for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as out:
             out.write_table(rows.take(pa.array(order[a:b])))
         packed.append(sink.getvalue().to_pybytes())
     return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(packed, pa.binary())], ["group", "rows"])
