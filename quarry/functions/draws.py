@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 MODULUS = 2147483647
 MULTIPLIER = 16807
 DIGIT_BITS = 4
-TABLE_DIGITS = 12
-"""Power tables cover exponents below 2^48, one table per hexadecimal digit."""
+TABLE_DIGITS = 8
+"""Power tables cover exponents below 2^32, one table per hexadecimal digit."""
 
 
 def _power_tables() -> list[list[int]]:
@@ -42,8 +42,11 @@ _TABLES = _power_tables()
 
 
 def jump(n: Column) -> Column:
-    """``16807^n mod (2^31 − 1)`` for a non-negative long exponent ``n``."""
-    acc = None
+    """``16807^n mod (2^31 − 1)`` for a non-negative long exponent ``n``.
+
+    Powers repeat after 2^31 − 2 steps, so that much of the exponent decides.
+    """
+    acc, n = None, n % F.lit(MODULUS - 1)
     mask = (1 << DIGIT_BITS) - 1
     for b, table in enumerate(_TABLES):
         digit = F.shiftright(n, DIGIT_BITS * b).bitwiseAND(F.lit(mask))

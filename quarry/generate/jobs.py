@@ -23,10 +23,11 @@ WEIGHTED_SEED = 675466456
 
 
 def scale_of(spark: SparkSession, folder: str) -> float:
-    """The folder's scale factor, from its customer count, to 3 significant digits."""
+    """The folder's scale factor, from its customer count."""
     n = Tables.load(spark, folder, ["dss_customer"])["dss_customer"].count()
-    sf = n / CUSTOMERS_AT_SCALE_ONE
-    return float(f"{sf:.3g}") if sf > 0 else 0.001
+    if not n:
+        raise ValueError(f"{folder} has no customers to take a scale factor from")
+    return n / CUSTOMERS_AT_SCALE_ONE
 
 
 def geography_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,10 @@ def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> DataFra
 
 
 def file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    size = estimated_bytes(df) or target_bytes
+    """Files of about ``target_bytes``; one per shuffle partition if the size is unknown."""
+    size = estimated_bytes(df)
+    if size is None:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(1, math.ceil(size / target_bytes))
 
 

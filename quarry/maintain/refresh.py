@@ -102,7 +102,10 @@ def apply_set(
     t: Tables, store: SnapshotStore, n: int, inserts: bool = True, deletes: bool = True
 ) -> dict:
     """Apply refresh set ``n`` on top of the newest version and commit it as
-    version ``n``; an already committed set is skipped."""
+    version ``n``; an already committed set is skipped. Sets are numbered from
+    1, as version 0 is the loaded tables; they may come in any order."""
+    if n < 1:
+        raise ValueError(f"refresh sets are numbered from 1, not {n}")
     if store.is_committed(n):
         return store.record(n)
     rs = refresh_set(t, n)

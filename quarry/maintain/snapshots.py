@@ -53,25 +53,28 @@ class SnapshotStore:
         self.keys = {n: list(k) for n, k in keys.items()}
 
     # -- commits -----------------------------------------------------------
-    def _commit_path(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:09d}.json"
+    def _commits(self) -> dict[int, str]:
+        """Commit file by version, in the order of the commits, which need not be that
+        of the version numbers."""
+        names = fs.list_files(self.spark, f"{self.root}/_commits")
+        return {int(n.split(".")[0].split("-")[1]): f"{self.root}/_commits/{n}" for n in sorted(names) if n.endswith(".json")}
 
     def versions(self) -> list[int]:
-        names = fs.list_files(self.spark, f"{self.root}/_commits")
-        return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json"))
+        """Committed versions, oldest commit first."""
+        return list(self._commits())
 
     def latest(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
     def is_committed(self, version: int) -> bool:
-        return fs.exists(self.spark, self._commit_path(version))
+        return version in self._commits()
 
     def record(self, version: int | None = None) -> dict:
         version = self.latest() if version is None else version
         if version is None:
             return {"version": None, "tables": {n: {} for n in self.schemas}, "stats": {}}
-        return json.loads(fs.read_small_text(self.spark, self._commit_path(version)))
+        return json.loads(fs.read_small_text(self.spark, self._commits()[version]))
 
     # -- reading -----------------------------------------------------------
     def read(self, table: str, version: int | None = None, only_buckets=None) -> DataFrame:
@@ -125,7 +128,9 @@ class SnapshotStore:
             kept.update({str(b): vdir for b in written})
             tables[name] = kept
         rec = {"version": version, "tables": tables, "stats": dict(stats or {})}
-        fs.write_small_text(self.spark, self._commit_path(version), json.dumps(rec, sort_keys=True))
+        if version in (done := self._commits()):
+            raise ValueError(f"version {version} is already committed")
+        fs.write_small_text(self.spark, f"{self.root}/_commits/{len(done):09d}-{version}.json", json.dumps(rec, sort_keys=True))
         return rec
 
 

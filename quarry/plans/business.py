@@ -267,8 +267,10 @@ def _market_share_lines(t: Tables, region: str, part_type: str) -> DataFrame:
     suppliers = t.supplier.select("s_suppkey", "s_nationkey").join(
         supp_nation, F.col("s_nationkey") == F.col("sn_key")
     )
-    lines = t.distinct(LINES, ["l_partkey", "l_suppkey", "l_extendedprice", "l_discount"]).join(
-        parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi"
+    lines = t.distinct(
+        LINES,
+        ["l_partkey", "l_suppkey", "l_extendedprice", "l_discount"],
+        among=(parts, F.col("l_partkey") == F.col("p_partkey")),
     )
     return (
         lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
@@ -305,8 +307,10 @@ def product_profit(t: Tables, word: str = "green") -> DataFrame:
     order year."""
     parts = t.part.filter(F.col("p_name").contains(word)).select("p_partkey")
     lines = t.distinct(
-        LINES, ["l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount"]
-    ).join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
+        LINES,
+        ["l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount"],
+        among=(parts, F.col("l_partkey") == F.col("p_partkey")),
+    )
     supply = t.partsupp.select("ps_partkey", "ps_suppkey", "ps_supplycost").join(
         parts, F.col("ps_partkey") == F.col("p_partkey"), "left_semi"
     )
@@ -511,8 +515,10 @@ def small_quantity_revenue(
     parts = t.part.filter(
         (F.col("p_brand") == brand) & (F.col("p_container") == container)
     ).select("p_partkey")
-    lines = t.distinct(LINES, ["l_partkey", "l_quantity", "l_extendedprice"]).join(
-        parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi"
+    lines = t.distinct(
+        LINES,
+        ["l_partkey", "l_quantity", "l_extendedprice"],
+        among=(parts, F.col("l_partkey") == F.col("p_partkey")),
     )
     per_part = lines.groupBy(F.col("l_partkey").alias("a_partkey")).agg(
         F.sum("l_quantity").alias("qty_sum"), F.count(F.lit(1)).alias("qty_cnt")
@@ -601,8 +607,8 @@ def part_promotion(
             LINES,
             ["l_partkey", "l_suppkey", "l_quantity"],
             where=in_period("l_shipdate", date, 1, "year"),
+            among=(parts, F.col("l_partkey") == F.col("p_partkey")),
         )
-        .join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
         .groupBy("l_partkey", "l_suppkey")
         .agg(F.sum("l_quantity").alias("shipped_qty"))
     )

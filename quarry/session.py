@@ -2,9 +2,9 @@
 
 Jobs that write (layouts, snapshots, exported text) write under the shared
 folder the cluster names in ``spark.checkpoint.dir``, each run in a fresh
-subfolder of its own. Only when that setting is missing, as on a laptop or in
-tests, is a private temporary folder created and installed as the checkpoint
-folder.
+subfolder of its own. Only in a local session without that setting, as on a
+laptop or in tests, is a private temporary folder created and installed as the
+checkpoint folder; on a cluster its absence is an error.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="quarry-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -27,12 +27,23 @@ WHOLE_NUMBER_COLUMNS = frozenset({"l_quantity"})
 """Money-typed columns written as whole numbers in tbl files."""
 
 
+def _exact_form(dtype: T.DataType) -> str | None:
+    """The text form a field of this type must have; casts alone would round or cut."""
+    if isinstance(dtype, T.DateType):
+        return r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+    if isinstance(dtype, T.DecimalType):
+        return rf"\A-?[0-9]+([.][0-9]{{1,{dtype.scale}}})?\z" if dtype.scale else r"\A-?[0-9]+\z"
+    return r"\A-?[0-9]+\z" if isinstance(dtype, T.IntegralType) else None
+
+
 def _typed_field(text: Column, field: T.StructField, position: int) -> Column:
     """An empty field is null; anything else must parse as the field's type."""
     if isinstance(field.dataType, T.StringType):
         value = text
     else:
-        parsed = text.try_cast(field.dataType)
+        parsed, form = text.try_cast(field.dataType), _exact_form(field.dataType)
+        if form:
+            parsed = F.when(text.rlike(form), parsed)
         value = F.coalesce(
             parsed,
             F.raise_error(
@@ -102,7 +113,8 @@ def field_text(col: str, dtype: T.DataType, whole_number: bool = False) -> Colum
     """One field in the text form; null becomes the empty string."""
     c = F.col(col)
     if whole_number:
-        text = c.cast("decimal(38,0)").cast("string")
+        whole = c.cast("decimal(38,0)")
+        text = F.when(c == whole, whole.cast("string")).otherwise(c.cast("string"))
     elif isinstance(dtype, T.DateType):
         text = F.date_format(c, "yyyy-MM-dd")
     elif isinstance(dtype, T.BinaryType):
@@ -121,12 +133,15 @@ def line_text(df: DataFrame, sep: str = "|", trailing: bool = False, whole_numbe
 
 def _write_lines(lines: DataFrame, folder: str, names: list[str]) -> list[str]:
     """Write the single-column ``lines`` frame, one output file per
-    partition, and give the files the listed names inside ``folder``."""
+    partition, and give the files the listed names inside ``folder``.
+    Partitions without rows give no file; more files than names are an error."""
     spark = lines.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    lines.write.text(staging)
-    written = []
-    for name, part in zip(names, fs.list_files(spark, staging)):
+    lines.write.option("maxRecordsPerFile", 0).text(staging)
+    parts, written = fs.list_files(spark, staging), []
+    if len(parts) > len(names):
+        raise RuntimeError(f"{len(parts)} files were written to {staging} for {len(names)} names")
+    for name, part in zip(names, parts):
         target = f"{folder.rstrip('/')}/{name}"
         fs.rename(spark, f"{staging}/{part}", target)
         written.append(target)
@@ -193,19 +208,26 @@ def tbl_to_csv(spark: SparkSession, src: str, dst: str) -> list[str]:
     one task; only the final ``|`` of each line is removed, so a line ending
     in ``||`` (null last field) keeps one.
     """
+    names = fs.list_files(spark, src)
+    if not names:
+        return []
+    # The file's name as it stands in a URL; there a plus sign is itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    number = F.array_position(F.array(*map(F.lit, names)), name)
     lines = spark.read.text(src).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("src_file"),
+        F.when(number > 0, number).otherwise(F.raise_error(F.concat(F.lit("file without a name: "), "_metadata.file_name"))).alias("src_file"),
         F.regexp_replace("value", r"\|$", "").alias("value"),
     )
-    names = [n for n in fs.list_files(spark, src)]
     staging = f"{dst.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    lines.repartition("src_file").write.partitionBy("src_file").text(staging)
+    lines.repartition("src_file").write.option("maxRecordsPerFile", 0).partitionBy("src_file").text(staging)
     written = []
-    for name in names:
-        part_dir = f"{staging}/src_file={name}"
-        for part in fs.list_files(spark, part_dir):
-            target = f"{dst.rstrip('/')}/{name}"
+    for number, name in enumerate(names, 1):
+        part_dir, target = f"{staging}/src_file={number}", f"{dst.rstrip('/')}/{name}"
+        if fs.exists(spark, part_dir):
+            (part,) = fs.list_files(spark, part_dir)
             fs.rename(spark, f"{part_dir}/{part}", target)
-            written.append(target)
+        else:  # an input file without lines
+            fs.write_small_text(spark, target, "")
+        written.append(target)
     fs.delete_own(spark, staging)
     return written

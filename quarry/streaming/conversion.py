@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 PROFILE_CONVERSIONS = {"subscribe_time": T.LongType(), "sex": T.ShortType(), "is_member": T.ShortType()}
 """Replica types of the profile feed's numeric text columns, in check order."""
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def converted(col: str, dtype: T.DataType) -> Column:

@@ -90,17 +90,22 @@ class Tables:
         name: str,
         columns: Iterable[str | Column] | None = None,
         where: Column | None = None,
+        among: tuple[DataFrame, Column] | None = None,
     ) -> DataFrame:
         """Rows of ``name`` with exact copies counted once.
 
         ``where`` filters before the dedup so it reaches the scan; ``columns``
         are the columns the caller needs (the row's identifying columns are
         always kept). Copies share every value, so filtering or projecting
-        before removing them gives the same rows as doing it after.
+        before removing them gives the same rows as doing it after. So does
+        ``among``, which keeps rows with a partner in another table: the pair of
+        that table and the join condition.
         """
         df = self[name]
         if where is not None:
             df = df.filter(where)
+        if among is not None:
+            df = df.join(*among, "left_semi")
         return distinct_rows(df, COPY_KEYS.get(name, ()), columns)
 
 
