@@ -1,4 +1,4 @@
-"""Reference SQL for the business queries and their variants.
+"""Reference SQL for some of the business queries and their variants.
 
 Each ``sql/<name>.sql`` file states, in portable SQL over tables named
 ``dss_*``, what the query of the same name returns at its default

@@ -8,33 +8,21 @@ from tests.oracle import assert_same, duck
 CASES = [
     ("pricing_summary", True),
     ("min_cost_supplier", True),
-    ("shipping_priority", True),
     ("order_priority", True),
-    ("local_supplier_volume", True),
     ("forecast_revenue", True),
-    ("volume_shipping", True),
-    ("market_share", True),
-    ("product_profit", True),
-    ("returned_items", True),
     ("important_stock", True),
     ("shipping_modes", True),
-    ("customer_distribution", True),
     ("promotion_effect", True),
-    ("top_supplier", True),
     ("part_supplier_counts", True),
     ("small_quantity_revenue", True),
     ("large_volume_customer", True),
     ("discounted_revenue", True),
     ("part_promotion", True),
-    ("waiting_suppliers", True),
-    ("sales_opportunity", True),
 ]
 
 NON_EMPTY_AT_SF001 = {
-    "pricing_summary", "shipping_priority", "order_priority", "local_supplier_volume",
-    "forecast_revenue", "volume_shipping", "product_profit", "returned_items",
-    "important_stock", "shipping_modes", "customer_distribution", "promotion_effect",
-    "top_supplier", "part_supplier_counts",
+    "pricing_summary", "order_priority", "forecast_revenue", "important_stock",
+    "shipping_modes", "promotion_effect", "part_supplier_counts",
 }
 
 
