@@ -10,6 +10,9 @@ mostly share one.
    bits in a filter of fixed size.
 2. Only the text around anchors that pass the filter is sent to the task of its anchor,
    where equal strings are found.
+   Anchors that stand in very many texts would make such a task too large: their
+   strings are counted one by one instead, combined before they are shuffled, and
+   each meets the smallest id that has it in a join that Spark can split.
 3. The spans found go to their documents.
 """
 
@@ -22,12 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.stored import stored
 from quarry.llm.text_buffers import SegmentHash, TextBlock, text_blocks
 
 LENGTH = 50
 ANCHOR = 24
 ANCHOR_BITS, FILTER_BITS = 40, 27
 ROWS_AT_ONCE = 1 << 17
+#: Anchors in more texts than this are not gathered in one task.
+HOT_TEXTS = 1 << 16
 
 
 def anchored_runs(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -51,10 +57,11 @@ def anchored_runs(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray
     return text[new], starts[new], starts[np.r_[new[1:], len(starts)] - 1] if len(new) else new, low[new]
 
 
-def shared_anchor_filter(texts: DataFrame, length: int) -> tuple[np.ndarray, int]:
+def shared_anchor_filter(texts: DataFrame, length: int, hot_texts: int) -> tuple[np.ndarray, np.ndarray, int]:
     """One bit for each value of an anchor's leading hash bits: set if an anchor of that
-    value stands in more than one text. Its size is fixed; with more anchors than bits it
-    lets more text through, never less. Also returns how often such anchors occur."""
+    value stands in more than one text, and in a second filter, in more than ``hot_texts``.
+    Their size is fixed; with more anchors than bits they let more text through, never
+    less. Also returns how often shared anchors occur."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,30 +74,39 @@ def shared_anchor_filter(texts: DataFrame, length: int) -> tuple[np.ndarray, int
 
     shared = texts.mapInArrow(anchors, "anchor bigint").groupBy("anchor").count().where("count > 1")
     bit = F.shiftright("anchor", ANCHOR_BITS - FILTER_BITS)
-    words = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftright(anchor, {ANCHOR_BITS - FILTER_BITS}) & 63 as int)))").alias("bits"), F.sum("count").alias("places"))
+    mask = f"shiftleft(1L, cast(shiftright(anchor, {ANCHOR_BITS - FILTER_BITS}) & 63 as int))"
+    words = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(
+        F.expr(f"bit_or({mask})").alias("bits"), F.expr(f"bit_or(if(count > {hot_texts}, {mask}, 0L))").alias("hot"), F.sum("count").alias("places")
+    )
     found = words.toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    out[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return out, sum(found.column("places").to_pylist())
+    filters = np.zeros((2, 1 << (FILTER_BITS - 6)), np.uint64)
+    for bits, name in zip(filters, ("bits", "hot")):
+        bits[found.column("word").to_numpy()] = found.column(name).to_numpy().view(np.uint64)
+    return filters[0], filters[1], sum(found.column("places").to_pylist())
 
 
-def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def passes(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Whether the filter has the bit of each anchor."""
+    bit = anchor >> np.uint64(64 - FILTER_BITS)
+    return (bits[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, hot_texts: int = HOT_TEXTS) -> DataFrame:
     """(id, start, end) of byte ranges that repeat a smaller document's; they may overlap.
 
     Ids are whole numbers; rows with a null id are left out. Texts shorter than ``length``
     bytes, empty and null ones have none.
     """
     texts = df.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    anchor_bits, places = shared_anchor_filter(texts, length)
-    shared, groups = df.sparkSession.sparkContext.broadcast(anchor_bits), max(1, -(-places // ROWS_AT_ONCE))
+    anchor_bits, hot_bits, places = shared_anchor_filter(texts, length, hot_texts)
+    shared, groups = df.sparkSession.sparkContext.broadcast(anchor_bits & ~hot_bits), max(1, -(-places // ROWS_AT_ONCE))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 text, first, last, anchor = anchored_runs(block, length)
-                bit = anchor >> np.uint64(64 - FILTER_BITS)
-                hit = np.flatnonzero((shared.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1))
+                hit = np.flatnonzero(passes(shared.value, anchor))
                 text, first, last = text[hit], first[hit], last[hit]
                 data = block.data.tobytes()
                 parts = [data[a : b + length] for a, b in zip(first.tolist(), last.tolist())]
@@ -103,7 +119,29 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield _packed(held, groups)
 
     rows = texts.mapInArrow(passages, "group int, rows binary")
-    return rows.repartition(groups, "group").sortWithinPartitions("group").mapInArrow(_repeats(length), "id bigint, start bigint, end bigint")
+    found = rows.repartition(groups, "group").sortWithinPartitions("group").mapInArrow(_repeats(length), "id bigint, start bigint, end bigint")
+    return found.union(_spans_of_hot_anchors(texts, length, hot_bits)) if hot_bits.any() else found
+
+
+def _spans_of_hot_anchors(texts: DataFrame, length: int, hot_bits: np.ndarray) -> DataFrame:
+    """As :func:`repeated_spans`, for the strings whose anchor is in very many texts."""
+    hot = texts.sparkSession.sparkContext.broadcast(hot_bits)
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(1)):
+                text, first, last, anchor = anchored_runs(block, length)
+                hit = np.flatnonzero(passes(hot.value, anchor))
+                counts = last[hit] - first[hit] + 1
+                start = np.repeat(first[hit] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                text = np.repeat(text[hit], counts)
+                columns = [SegmentHash(block.data).of(start, start + length).view(np.int64), start - block.starts[text]]
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0]), batch.column(0).take(pa.array(text + block.first)), pa.array(columns[1])], ["string", "id", "start"])
+
+    rows = texts.mapInArrow(strings, "string bigint, id bigint, start bigint")
+    # Written first, so that the join shuffles both sides and a frequent string can be split.
+    first = stored(rows.groupBy("string").agg(F.min("id").alias("first_id")), "first-ids")
+    return rows.join(first, "string").where("id > first_id").select("id", "start", (F.col("start") + length).alias("end"))
 
 
 def _packed(held: list[pa.RecordBatch], groups: int) -> pa.RecordBatch:
@@ -164,13 +202,13 @@ def _found(rows: pa.Table, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[row[starts]]), pa.array(start), pa.array(end)], ["id", "start", "end"])
 
 
-def without_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def without_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, hot_texts: int = HOT_TEXTS) -> DataFrame:
     """(id, kept, n_bytes, n_removed, n_spans) of every row: the remaining bytes, which may
     begin or end inside a character, and how many bytes and maximal runs went.
 
     Null texts count as empty. Rows that repeat an id are compared with other ids only.
     """
-    spans = repeated_spans(df, id_col, text_col, length)
+    spans = repeated_spans(df, id_col, text_col, length, hot_texts)
     spans = spans.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     rows = df.select(F.col(id_col).cast("long").alias("own_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.join(spans, F.col("own_id") == F.col("id"), "left").select("own_id", "text", "starts", "ends")
