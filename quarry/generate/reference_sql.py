@@ -28,7 +28,7 @@ def delete_keys_sql(count: int, n: int = 1, segments: int = 4) -> str:
     per = count // segments + 1
     lo = (n - 1) * count + 1
     return f"""
-SELECT CAST(((i - 1) // 8) * 32 + (i - 1) % 8 + 1 AS BIGINT) AS d_orderkey,
+SELECT CAST((i // 8) * 32 + i % 8 AS BIGINT) AS d_orderkey,
        CAST((i - {lo}) // {per} + 1 AS INTEGER) AS segment
 FROM range({lo}, {lo + count}) t(i)
 """

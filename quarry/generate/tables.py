@@ -280,13 +280,13 @@ def gen_partsupp(spark: SparkSession, sf: float, partitions: int | None = None)
 
 
 def base_order_key(i: Column) -> Column:
-    """Sparse key of base order ``i``: of each 32 keys the first 8 are used."""
-    return F.floor((i - F.lit(1)) / F.lit(8)).cast("long") * F.lit(32) + F.pmod(i - F.lit(1), F.lit(8)) + F.lit(1)
+    """Sparse key of base order ``i``: 1 to 7, then the first 8 of each 32 keys from 32 on."""
+    return F.floor(i / F.lit(8)).cast("long") * F.lit(32) + F.pmod(i, F.lit(8))
 
 
 def refresh_order_key(i: Column) -> Column:
-    """Key of new order ``i``: the second group of 8 in each 32 keys."""
-    return base_order_key(i) + F.lit(8)
+    """Key of new order ``i``: 9 to 16 in each 32 keys, which base orders leave free."""
+    return base_order_key(i - F.lit(1)) + F.lit(9)
 
 
 def _mortality(drawn: Column, customers: int) -> Column:

@@ -8,10 +8,11 @@ from quarry.session import new_work_dir
 from quarry.streaming.cdc import apply_changes
 from quarry.streaming.conflicts import classify_changes
 from quarry.streaming.conversion import convert_changes, limit_lobs
-from quarry.streaming.schema_events import added_column_events, apply_with_schema_events
+from quarry.streaming.schema_events import publish_with_schema_events
 from quarry.tables import Tables
 
 FEED = "profile_changes"
+SCHEMA_EVENTS = "profile_schema_events"
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +44,7 @@ def lob_limit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_change_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The replica when the feed's late ``company`` column is followed as an
-    added-column event found in the feed itself."""
-    feed = _feed(spark, folder)
-    result, _ = apply_with_schema_events(feed, added_column_events(feed, "company"))
-    return result
+    """The replica after the whole feed and the source's schema events, written as a
+    new table version; the replicas of dropped tables are kept beside it."""
+    events = Tables.load(spark, folder, [SCHEMA_EVENTS])[SCHEMA_EVENTS]
+    return publish_with_schema_events(_feed(spark, folder), events, new_work_dir(spark, "replica-events"))

@@ -1,18 +1,18 @@
 """Following source schema events in a replica while changes keep flowing.
 
-Events are rows ``(seq, event, column_name)`` ordered with the changes by
-``seq``:
-
-* ``add_column``: the column exists from that point; earlier changes carry
-  it as null (they were captured before it existed);
-* ``truncate``: the replica is emptied, so only changes after it count;
-* ``drop``: the table is retired; no rows survive and later changes are
-  ignored until the table is created again by a later ``truncate``.
-
-Because all three only cut the change sequence or blank a column before a
-point, the replica is the ordinary change application
-(:func:`~quarry.streaming.cdc.apply_changes`) over the changes after the last
-truncate or drop, with added columns blanked before their event.
+Events are rows ``(seq, event, column_name)``; each acts right after the
+change with its ``seq``:
+
+* ``truncate`` and ``drop_table`` remove all rows; later changes fill the
+  table again, with the same columns;
+* ``add_column``: rows last changed at or before the event hold null there;
+* ``drop_column``: all rows hold null there until the column is added again.
+
+Only the last removal and each column's last event matter, and both act on a
+row by the ``seq`` of its newest change alone. So the replica is the newest
+change per key (:func:`~quarry.streaming.cdc.latest_per_key`) with a filter and
+one condition for each column, whatever the order in which changes and events
+arrived.
 """
 
 from __future__ import annotations
@@ -20,37 +20,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.streaming.cdc import apply_changes
+from quarry.streaming.cdc import latest_per_key, payload_columns
+
+REMOVALS = ("truncate", "drop_table")
+COLUMN_EVENTS = ("add_column", "drop_column")
+
 
-EVENT_SCHEMA = "seq bigint, event string, column_name string"
+def rows_after_events(newest: DataFrame, events: DataFrame, key: str = "id", seq: str = "seq", op: str = "op") -> DataFrame:
+    """The present rows, given each key's newest change and all events.
 
+    An event without a ``seq`` does nothing, nor does a column event that names no
+    column of the table.
+    """
+    payload = payload_columns(newest, key, seq, op)
+    removed = events.filter(F.col("event").isin(*REMOVALS)).agg(F.max("seq")).first()[0]
+    last = events.filter(F.col("event").isin(*COLUMN_EVENTS) & F.col("column_name").isin(*payload) & F.col("seq").isNotNull())
+    last = last.groupBy("column_name").agg(F.max_by("event", "seq").alias("event"), F.max("seq").alias("seq"))
+    changed = {r["column_name"]: r for r in last.collect()}  # at most one row for each column
 
-def added_column_events(changes: DataFrame, column: str, seq: str = "seq") -> DataFrame:
-    """An ``add_column`` event at the first change that carries ``column``."""
-    first = changes.filter(F.col(column).isNotNull()).agg(F.min(seq).alias("seq"))
-    return first.filter(F.col("seq").isNotNull()).select(
-        "seq", F.lit("add_column").alias("event"), F.lit(column).alias("column_name")
-    )
+    def shown(name: str):
+        if name not in changed:
+            return F.col(name)
+        if changed[name]["event"] == "drop_column":
+            return F.lit(None).cast(newest.schema[name].dataType).alias(name)
+        return F.when(F.col(seq) > changed[name]["seq"], F.col(name)).alias(name)
+
+    present = newest.filter(F.col(op) != "D")
+    if removed is not None:
+        present = present.filter(F.col(seq) > removed)
+    return present.select(key, *[shown(c) for c in payload])
 
 
 def apply_with_schema_events(
     changes: DataFrame, events: DataFrame, key: str = "id", seq: str = "seq", op: str = "op"
-) -> tuple[DataFrame, bool]:
-    """The replica after changes and schema events, and whether the table is
-    retired (dropped and not recreated)."""
-    cuts = events.filter(F.col("event").isin("truncate", "drop"))
-    last_cut = cuts.agg(F.max_by(F.struct("seq", "event"), "seq").alias("c"))
-    cut_seq = last_cut.select("c.seq").scalar()
-    retired = last_cut.select(F.coalesce(F.col("c.event") == "drop", F.lit(False))).first()[0]
-    kept = changes.filter(F.col(seq) > F.coalesce(cut_seq, F.lit(-(2**62))))
-    adds = events.filter(F.col("event") == "add_column").select("seq", "column_name").collect()
-    for row in adds:
-        c = row["column_name"]
-        if c in kept.columns:
-            kept = kept.withColumn(c, F.when(F.col(seq) >= row["seq"], F.col(c)))
-        else:
-            kept = kept.withColumn(c, F.lit(None).cast("string"))
-    result = apply_changes(None, kept, key, seq, op)
-    if retired:
-        result = result.limit(0)
-    return result, bool(retired)
+) -> DataFrame:
+    """The replica after all changes and schema events, from an empty table."""
+    newest = latest_per_key(changes, key, seq, [op, *payload_columns(changes, key, seq, op)])
+    return rows_after_events(newest, events, key, seq, op)
+
+
+def publish_with_schema_events(changes: DataFrame, events: DataFrame, folder: str, key: str = "id", seq: str = "seq", op: str = "op") -> DataFrame:
+    """Write the replica as a new table version to ``folder/current`` and read it back.
+
+    For every ``drop_table`` event the replica as it was just before goes to
+    ``folder/retired-<seq>``, so a dropped table can still be looked up.
+    """
+    for row in events.filter("event = 'drop_table' and seq is not null").select("seq").distinct().collect():
+        before = apply_with_schema_events(changes.filter(F.col(seq) <= row["seq"]), events.filter(F.col("seq") < row["seq"]), key, seq, op)
+        before.write.parquet(f"{folder}/retired-{row['seq']}")
+    apply_with_schema_events(changes, events, key, seq, op).write.parquet(f"{folder}/current")
+    return changes.sparkSession.read.parquet(f"{folder}/current")

@@ -74,7 +74,7 @@ def test_generated_rules(spark):
     assert orders.count() == 15000
     assert orders.filter(F.col("o_custkey") % 3 == 0).count() == 0
     keys = [r[0] for r in orders.select("o_orderkey").orderBy("o_orderkey").limit(10).collect()]
-    assert keys == [1, 2, 3, 4, 5, 6, 7, 8, 33, 34]
+    assert keys == [1, 2, 3, 4, 5, 6, 7, 32, 33, 34]
     per_order = lines.groupBy("l_orderkey").agg(
         F.count("*").alias("n"), F.max("l_linenumber").alias("m"),
         F.sum(F.when(F.col("l_linestatus") == "F", 1).otherwise(0)).alias("f"))

@@ -10,7 +10,7 @@ from quarry.streaming.cdc import apply_changes, replica, replicate
 from quarry.streaming.conflicts import classify_changes, log_exceptions, previous_in_key
 from quarry.streaming.conversion import convert_changes, cut_text, limit_lobs, lob_cut_log, quarantine
 from quarry.streaming.reference_sql import reference_sql
-from quarry.streaming.schema_events import added_column_events, apply_with_schema_events
+from quarry.streaming.schema_events import apply_with_schema_events, publish_with_schema_events
 from quarry.tables import Tables
 from tests.oracle import assert_same, duck
 
@@ -150,17 +150,29 @@ def test_lob_limit_on_feed(spark, odd):
     assert len({r.seq for r in log}) == sum(1 for r in got if r.cut)
 
 
-def test_schema_events(spark, sf001):
-    changes = feed(spark, sf001)
-    events = added_column_events(changes, "company")
-    assert events.count() == 1
-    result, retired = apply_with_schema_events(changes, events)
-    assert not retired
-    assert_same(result.collect(), apply_changes(None, changes).collect(), ordered=False)
-    cut = changes.agg(F.percentile_approx("seq", 0.5)).first()[0]
-    trunc = spark.createDataFrame([(cut, "truncate", None)], "seq bigint, event string, column_name string")
-    after, _ = apply_with_schema_events(changes, events.unionByName(trunc))
-    assert_same(after.collect(), apply_changes(None, changes.filter(F.col("seq") > cut)).collect(), ordered=False)
-    dropped = spark.createDataFrame([(cut, "drop", None)], "seq bigint, event string, column_name string")
-    gone, retired = apply_with_schema_events(changes, dropped)
-    assert retired and gone.count() == 0
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_schema_events_match_sql(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    events = spark.read.parquet(f"{folder}/profile_schema_events.parquet")
+    got = apply_with_schema_events(feed(spark, folder), events).collect()
+    assert_same(got, duck(folder).execute(reference_sql("replica_after_events")).fetchall(), ordered=False)
+
+
+def test_schema_events_by_hand(spark, tmp_path):
+    # Made-up changes and events for the test.
+    rows = [(1, "I", 1, "a", "x"), (2, "I", 2, "b", "x"), (4, "U", 1, "c", "y"), (5, "I", 3, "d", "y"), (7, "U", 3, "e", "z"), (8, "D", 1, None, None)]
+    changes = spark.createDataFrame(rows, "seq long, op string, id long, p string, q string")
+
+    def after(*events):
+        frame = spark.createDataFrame(list(events), "seq long, event string, column_name string")
+        return {tuple(r) for r in apply_with_schema_events(changes, frame).collect()}
+
+    assert after() == {(2, "b", "x"), (3, "e", "z")}
+    assert after((2, "truncate", None)) == {(3, "e", "z")}
+    assert after((8, "drop_table", None)) == set()
+    assert after((2, "add_column", "p"), (3, "drop_column", "q")) == {(2, None, None), (3, "e", None)}
+    assert after((3, "drop_column", "q"), (6, "add_column", "q"), (9, "drop_column", None), (9, "drop_column", "none")) == {(2, "b", None), (3, "e", "z")}
+    dropped = spark.createDataFrame([(4, "drop_table", None)], "seq long, event string, column_name string")
+    published = publish_with_schema_events(changes, dropped, str(tmp_path))
+    assert {tuple(r) for r in published.collect()} == {(3, "e", "z")}
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/retired-4").collect()} == {(1, "c", "y"), (2, "b", "x")}
