@@ -30,7 +30,8 @@ from quarry.llm.text_buffers import SegmentHash, TextBlock, text_blocks
 
 LENGTH = 50
 ANCHOR = 24
-ANCHOR_BITS, FILTER_BITS = 40, 27
+FILTER_BITS = 27
+BYTES_PER_GROUP, ANCHORS_AT_ONCE = 1 << 24, 1 << 19
 ROWS_AT_ONCE = 1 << 17
 #: Anchors in more texts than this are not gathered in one task.
 HOT_TEXTS = 1 << 16
@@ -63,26 +64,90 @@ def shared_anchor_filter(texts: DataFrame, length: int, hot_texts: int) -> tuple
     Their size is fixed; with more anchors than bits they let more text through, never
     less. Also returns how often shared anchors occur."""
 
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    group_bits = min((n_bytes // BYTES_PER_GROUP).bit_length(), FILTER_BITS - 6)
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 text, _, _, anchor = anchored_runs(block, length)
                 order = np.lexsort((anchor, text))
                 text, anchor = text[order], anchor[order]
                 once = np.r_[True, (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])][: len(text)]
-                yield pa.RecordBatch.from_arrays([pa.array((anchor[once] >> np.uint64(64 - ANCHOR_BITS)).view(np.int64))], ["anchor"])
-
-    shared = texts.mapInArrow(anchors, "anchor bigint").groupBy("anchor").count().where("count > 1")
-    bit = F.shiftright("anchor", ANCHOR_BITS - FILTER_BITS)
-    mask = f"shiftleft(1L, cast(shiftright(anchor, {ANCHOR_BITS - FILTER_BITS}) & 63 as int))"
-    words = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.expr(f"bit_or({mask})").alias("bits"), F.expr(f"bit_or(if(count > {hot_texts}, {mask}, 0L))").alias("hot"), F.sum("count").alias("places")
-    )
-    found = words.toArrow()
+                held.append(anchor[once] >> np.uint64(32 - group_bits))
+                if sum(map(len, held)) >= ANCHORS_AT_ONCE:
+                    yield _packed_anchors(np.concatenate(held))
+                    held = []
+        if held:
+            yield _packed_anchors(np.concatenate(held))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, rows in _by_group(batches):
+            packed = pa.Table.from_batches(rows)
+            single, several = ([_unpacked(x) for x in packed.column(c).to_pylist()] for c in ("single", "several"))
+            times = [np.frombuffer(x, "<u4") for x in packed.column("times").to_pylist()]
+            anchor, texts_each = np.concatenate(single + several), np.concatenate([np.ones(sum(map(len, single)), np.int64), *times])
+            order = np.argsort(anchor, kind="stable")
+            anchor, texts_each = anchor[order], texts_each[order]
+            heads = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+            found = np.add.reduceat(texts_each, heads)
+            anchor, found = anchor[heads[found > 1]].astype(np.uint64) | np.uint64(group << 32), found[found > 1]
+            if len(anchor):
+                bit = anchor >> np.uint64(32 + group_bits - FILTER_BITS)
+                word, mask = (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63))
+                heads = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+                filters = [np.bitwise_or.reduceat(m, heads).view(np.int64) for m in (mask, np.where(found > hot_texts, mask, np.uint64(0)))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (word[heads], *filters, np.add.reduceat(found, heads))], ["word", "bits", "hot", "places"])
+
+    packed = texts.mapInArrow(anchors, "group int, single binary, several binary, times binary")
+    found = packed.repartition(1 << group_bits, "group").sortWithinPartitions("group").mapInArrow(count, "word bigint, bits bigint, hot bigint, places bigint").toArrow()
     filters = np.zeros((2, 1 << (FILTER_BITS - 6)), np.uint64)
     for bits, name in zip(filters, ("bits", "hot")):
         bits[found.column("word").to_numpy()] = found.column(name).to_numpy().view(np.uint64)
-    return filters[0], filters[1], sum(found.column("places").to_pylist())
+    return filters[0], filters[1], int(found.column("places").to_numpy().sum())
+
+
+def _packed_anchors(anchor: np.ndarray) -> pa.RecordBatch:
+    """The anchors of some texts by group, which is what stands above their last 32 bits:
+    those of one text, and those of several with their numbers of texts."""
+    anchor, times = np.unique(anchor, return_counts=True)
+    group, rest = (anchor >> np.uint64(32)).astype(np.int32), anchor.astype("<u4")
+    found, starts = np.unique(group, return_index=True)
+    rows = []
+    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(anchor)]):
+        part, n = rest[a:b], times[a:b]
+        rows.append((_steps(part[n == 1]), _steps(part[n > 1]), n[n > 1].astype("<u4").tobytes()))
+    columns = [pa.array([r[i] for r in rows], pa.binary()) for i in range(3)]
+    return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *columns], ["group", "single", "several", "times"])
+
+
+def _steps(ascending: np.ndarray) -> bytes:
+    """Ascending numbers as the steps between them, all first bytes before all second ones
+    and so on: the last bytes are mostly zero, which compresses well."""
+    return np.diff(ascending, prepend=np.zeros(1, "<u4")).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
+
+
+def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.RecordBatch]]]:
+    """The rows of each group, given rows that are sorted by it."""
+    group, held = None, []
+    for batch in batches:
+        numbers = batch.column(0).to_numpy()
+        edges = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1).tolist(), len(numbers)]
+        for a, b in zip(edges, edges[1:]):
+            if a == b:
+                continue
+            if held and numbers[a] != group:
+                yield group, held
+                held = []
+            group = int(numbers[a])
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield group, held
 
 
 def passes(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
@@ -162,16 +227,8 @@ def _packed(held: list[pa.RecordBatch], groups: int) -> pa.RecordBatch:
 
 def _repeats(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, held = None, []
-        for batch in batches:
-            for number, rows in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if number != group and held:
-                    yield _found(pa.concat_tables(held), length)
-                    held = []
-                group = number
-                held.append(pa.ipc.open_stream(rows.as_buffer()).read_all())
-        if held:
-            yield _found(pa.concat_tables(held), length)
+        for _, rows in _by_group(batches):
+            yield _found(pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for batch in rows for x in batch.column(1)]), length)
 
     return run
 
@@ -209,21 +266,23 @@ def without_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: s
     Null texts count as empty. Rows that repeat an id are compared with other ids only.
     """
     spans = repeated_spans(df, id_col, text_col, length, hot_texts)
-    spans = spans.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    # Start and end in one number: two lists would double what is shuffled.
+    spans = spans.groupBy("id").agg(F.collect_list(F.shiftleft("start", 32) + F.col("end")).alias("spans"))
     rows = df.select(F.col(id_col).cast("long").alias("own_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.join(spans, F.col("own_id") == F.col("id"), "left").select("own_id", "text", "starts", "ends")
+    rows = rows.join(spans, F.col("own_id") == F.col("id"), "left").select("own_id", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, figures = [], []
-            starts, ends = (batch.column(i).to_pylist() for i in (2, 3))
+            spans = batch.column(2)
             for block in text_blocks(batch.column(1)):
                 for i, text in enumerate(block.texts(), block.first):
-                    if not starts[i]:
+                    if not spans[i].is_valid:
                         kept.append(text)
                         figures.append((len(text), 0, 0))
                         continue
-                    depth = np.bincount(starts[i], minlength=len(text) + 1) - np.bincount(ends[i], minlength=len(text) + 1)
+                    places = spans[i].values.to_numpy()
+                    depth = np.bincount(places >> 32, minlength=len(text) + 1) - np.bincount(places & 0xFFFFFFFF, minlength=len(text) + 1)
                     gone = np.cumsum(depth)[:-1] > 0
                     kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
                     figures.append((len(text), int(gone.sum()), int((gone & ~np.r_[False, gone[:-1]]).sum())))

@@ -60,8 +60,9 @@ def test_near_duplicate_classes(spark, rows):
     assert sorted(x for x in kept if x is not None) == [1, 3, 7, 8, 9, 10] and kept.count(None) == 1
 
 
-@pytest.mark.parametrize("hot_texts", [1, 2, 1 << 16])
-def test_repeated_passages(spark, rows, hot_texts):
+@pytest.mark.parametrize("hot_texts, bytes_per_group", [(1, 1 << 25), (2, 500), (1 << 16, 1000), (1 << 16, 1 << 25)])
+def test_repeated_passages(spark, rows, hot_texts, bytes_per_group, monkeypatch):
+    monkeypatch.setattr("quarry.llm.repeated_passages.BYTES_PER_GROUP", bytes_per_group)
     found = {r.id: r for r in without_repeated_passages(spark.createDataFrame(rows, SCHEMA), hot_texts=hot_texts).collect() if r.id is not None}
     seen: dict[bytes, int] = {}
     for number, data in sorted({(r[0], (r[1] or "").encode()) for r in rows if r[0] is not None}):
