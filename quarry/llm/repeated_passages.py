@@ -32,7 +32,7 @@ LENGTH = 50
 ANCHOR = 24
 FILTER_BITS = 27
 BYTES_PER_GROUP, ANCHORS_AT_ONCE = 1 << 24, 1 << 19
-ROWS_AT_ONCE = 1 << 17
+ROWS_AT_ONCE = 1 << 16
 #: Anchors in more texts than this are not gathered in one task.
 HOT_TEXTS = 1 << 16
 
