@@ -25,7 +25,7 @@ PATTERNS = (
     ("assign", ASSIGN, 2, 8, True),
     ("access", r"AKIA[A-Z0-9]+", 0, 16, True),
     ("hex", r"[0-9a-f]{32,}", 0, 32, True),
-    ("key", r"(?<![A-Za-z0-9+/=_.-])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_.-])", 0, 40, False),
+    ("key", r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![_.-]*[A-Za-z0-9+/=])", 0, 40, False),
     ("endpoint", r"(?<![A-Za-z0-9])(?:https?|s3|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[A-Za-z0-9][A-Za-z0-9._:/-]*", 0, 8, False),
     ("user", r"(?i)(?<![A-Za-z0-9])(?:user(?:name)?|login|account)[\"']?\x20{0,9}[:=]\x20{0,9}[\"']?[A-Za-z0-9_.@-]{3,}", 0, 3, False),
 )
