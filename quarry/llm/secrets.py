@@ -4,14 +4,14 @@ Three kinds of span count on their own: ``assign`` (a password, token or key wit
 value of at least 8 characters), ``access`` (an access key id) and ``hex`` (a run of at
 least 32 hexadecimal digits). Some others are weak: a 40-character key without a name,
 an address of an endpoint, a user name. Any of them alone is ordinary text, so they are
-reported only when a part that complements them stands within ``SCOPE_CHARS``
-characters: a bare key (``key``) beside an access key id; an endpoint (``endpoint``) or
+reported only when at most ``SCOPE_CHARS`` characters lie between them and a part that
+complements them: a bare key (``key``) beside an access key id; an endpoint (``endpoint``) or
 user name (``user``) beside an access key id or an assigned secret.
 
 Everything runs as DataFrame expressions. A pattern's matches and the text between them
 give each match's position as a running sum of lengths; the search for complementary
-parts is an interval join of a document's parts with themselves, done by a range window
-over positions, so no pairs are made.
+parts is an interval join of a document's parts with themselves, done by a running
+maximum over positions, so no pairs are made.
 """
 
 from __future__ import annotations
@@ -63,12 +63,16 @@ def secret_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     end = F.sum((F.col("col.gaps") + F.coalesce("col.lengths", F.lit(0))).cast("long")).over(so_far)
     parts = rows.withColumn("end", end).where(F.col("col.counted") >= F.col("least"))
     parts = parts.select("id", "text_hash", "row", "kind", (F.col("end") - F.col("col.lengths")).alias("start"), "end")
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE_CHARS, SCOPE_CHARS)
+    # A part is entered at its start and asks where its scope ends: of the parts that start
+    # up to there, one is near if it ends no earlier than the scope begins.
+    parts = parts.withColumn("at", F.explode(F.array("start", F.col("end") + SCOPE_CHARS))).withColumn("asks", F.col("at") > F.col("start"))
+    up_to_here = Window.partitionBy("row").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     counts = F.col("kind").isin(*BASE_KINDS)
     for kind, complements in COMPLEMENTS.items():
-        counts = counts | ((F.col("kind") == kind) & F.max(F.col("kind").isin(*complements)).over(near))
+        last_end = F.max(F.when(~F.col("asks") & F.col("kind").isin(*complements), F.col("end"))).over(up_to_here)
+        counts = counts | ((F.col("kind") == kind) & F.coalesce(last_end >= F.col("start") - SCOPE_CHARS, F.lit(False)))
     earlier = Window.partitionBy("row").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    spans = parts.withColumn("linked", counts).where("linked").withColumn("before", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    spans = parts.withColumn("linked", counts).where("asks and linked").withColumn("before", F.coalesce(F.max("end").over(earlier), F.lit(0)))
     return spans.select("id", "text_hash", "kind", "start", "end", "before")
 
 
