@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +30,11 @@ HASHES = 3
 UNKNOWN = "und"
 #: The filters are learned from about so many texts of each language at most.
 TEXTS_PER_LANGUAGE = 4_000
-MIN_SCORE = 0.02
-FEW_NGRAMS = 20
+#: A text is in none of the languages when fewer of its n-grams are known in any of them.
+#: Held-out texts of learned languages have at least 0.65, most over 0.9; other languages in
+#: the same script mostly 0.2 to 0.5. In texts of under ``FEW_NGRAMS`` the two overlap.
+MIN_KNOWN = 0.55
+FEW_NGRAMS = 50
 
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[128:] = np.arange(128, 256)
@@ -92,28 +94,38 @@ class LanguageFilters:
         rates = [np.mean((self.slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)) for i in range(len(self.languages))]
         return np.array(rates) ** HASHES
 
-    def corrected_hits(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hits of each (text, language) without the expected false ones; n-grams of each text."""
-        hits, total = np.zeros((len(starts) - 1, len(self.languages))), np.zeros(len(starts) - 1)
+    def corrected_hits(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hits of each (text, language) and each text's hits in any language, both without
+        the expected false ones; n-grams of each text."""
+        hits, total = np.zeros((len(starts) - 1, len(self.languages) + 1)), np.zeros(len(starts) - 1)
         for length in LENGTHS:
             grams, counts = ngrams(data, starts, length)
             masks, ends = self.containing(grams), np.r_[0, np.cumsum(counts)]
             for i in range(len(self.languages)):
                 bits = (masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)
                 hits[:, i] += np.diff(np.r_[0, np.cumsum(bits)][ends].astype(np.int64))
+            hits[:, -1] += np.diff(np.r_[0, np.cumsum((masks != 0).any(axis=0))][ends])
             total += counts
         rates = self.false_positive_rates()
-        return np.maximum((hits - total[:, None] * rates) / (1 - rates), 0), total
-
-    def decide(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index of each text's language, a score from 0 (none of its n-grams is known) to 1
-        (all are, and no other language has any), and the number of its n-grams. Ties go to
-        the first language, the one with most texts."""
-        hits, total = self.corrected_hits(data, starts)
+        rates = np.r_[rates, 1 - np.prod(1 - rates)]
+        hits = np.maximum((hits - total[:, None] * rates) / (1 - rates), 0)
+        return hits[:, :-1], hits[:, -1], total
+
+    def decide(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of each text's language, and a score from 0 (none of its n-grams is known) to
+        1 (all are, and no other language has any). Ties go to the first language, the one
+        with most texts."""
+        hits, _, total = self.corrected_hits(data, starts)
         best = hits.argmax(axis=1)
         most = hits[np.arange(len(hits)), best]
         all_hits = np.maximum(hits.sum(axis=1), 1e-9)
-        return best, np.minimum(most / all_hits, 1) * np.minimum(most / np.maximum(total, 1), 1) ** 0.5, total
+        return best, np.minimum(most / all_hits, 1) * np.minimum(most / np.maximum(total, 1), 1) ** 0.5
+
+    def covers(self, data: np.ndarray, starts: np.ndarray, min_known: float) -> np.ndarray:
+        """Whether at least ``min_known`` of each text's n-grams are known in any language, so
+        a text that mixes learned languages is covered, or the text is too short to tell."""
+        _, known, total = self.corrected_hits(data, starts)
+        return (known >= min_known * total) | (total < FEW_NGRAMS)
 
 
 def _slots_of(grams: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -178,36 +190,35 @@ def identify_languages(df: DataFrame, filters: LanguageFilters | None, id_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([*shared.value.languages, UNKNOWN])
         for batch in batches:
-            best, scores, _ = _decisions(shared.value, batch.column(1), batch.column(2))
+            best, scores = _decisions(shared.value, batch.column(1), batch.column(2))
             yield pa.RecordBatch.from_arrays([batch.column(0), names.take(pa.array(best)), pa.array(scores)], ["id", "lang_pred", "score"])
 
     return rows.mapInArrow(run, schema)
 
 
-def in_known_language(df: DataFrame, filters: LanguageFilters | None, text_col: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
+def in_known_language(df: DataFrame, filters: LanguageFilters | None, text_col: str = "text", min_known: float = MIN_KNOWN) -> DataFrame:
     """The rows, all columns as they are, whose text is in one of the learned languages:
-    it has a letter, and its score is at least ``min_score`` or it is too short to tell.
-    Without filters, only the rows that have no letter go."""
-    columns = df.columns
-    extra = [max(columns, key=len) + end for end in ("_lower", "_letter")]
-    rows = df.withColumns({extra[0]: F.lower(F.coalesce(F.col(text_col), F.lit(""))), extra[1]: has_letter(F.col(text_col))})
+    it has a letter, and at least ``min_known`` of its n-grams are known in any of them or
+    it is too short to tell. Without filters, only the rows that have no letter go."""
+    columns, lettered = df.columns, df.where(has_letter(F.col(text_col)))
     if filters is None:
-        return df.where(has_letter(F.col(text_col)))
+        return lettered
+    rows = lettered.withColumn(max(columns, key=len) + "_lower", F.lower(F.col(text_col)))
     shared = df.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, scores, total = _decisions(shared.value, batch.column(len(columns)), batch.column(len(columns) + 1))
-            yield pc.filter(batch, pa.array((scores >= min_score) | (total < FEW_NGRAMS))).select(range(len(columns)))
+            covered = [shared.value.covers(block.data, block.starts, min_known) for block in text_blocks(batch.column(len(columns)))]
+            yield batch.select(range(len(columns))).filter(pa.array(np.concatenate([np.zeros(0, bool), *covered])))
 
-    return rows.where(F.col(extra[1])).mapInArrow(run, df.schema)
+    return rows.mapInArrow(run, df.schema)
 
 
-def _decisions(filters: LanguageFilters, texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _decisions(filters: LanguageFilters, texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     found = [filters.decide(block.data, block.starts) for block in text_blocks(texts)]
-    best, scores, total = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
+    best, scores = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0))
     known = known.to_numpy(zero_copy_only=False).astype(bool)
-    return np.where(known, best, len(filters.languages)), np.where(known, scores, 0.0), total
+    return np.where(known, best, len(filters.languages)), np.where(known, scores, 0.0)
 
 
 def held_out_fold(id_col: str, folds: int, fold: int) -> Column:

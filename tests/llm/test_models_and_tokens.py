@@ -34,6 +34,21 @@ def test_languages_of_held_out_texts(spark, sf001, odd_rows):
     assert learn_filters(odd_rows.limit(0)) is None and identify_languages(odd_rows, None).where("lang_pred = 'und'").count() == len(ODD)
 
 
+def test_texts_in_other_languages_go(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet")
+    filters = learn_filters(documents.where("doc_id % 5 > 0"))
+    held_out = documents.where("doc_id % 5 = 0 and length(text) > 300")
+    clean = [r.text for r in held_out.select("lang", "text").dropDuplicates(["lang"]).collect()]
+    known = [*(x[:300] for x in clean), *(x[100:130] for x in clean), " ".join(x[:200] for x in clean)]
+    other = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+    ]
+    rows = spark.createDataFrame(list(enumerate(known + other)), "doc_id long, text string")
+    assert {r.doc_id for r in in_known_language(rows, filters).collect()} == set(range(len(known)))
+
+
 def test_quality_of_held_out_texts(spark, sf001, odd_rows):
     scores = document_quality_job(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").collect()
     assert np.mean([r.predicted == r.quality for r in scores]) > 0.95
