@@ -138,14 +138,17 @@ def learn_filters(df: DataFrame, lang_col: str = "lang", text_col: str = "text",
     """Filters for all languages of the rows whose language and text are not null.
 
     Each language is learned from a sample, chosen by a hash of the text, of about
-    ``texts_per_language`` texts. Without any usable row there are no filters: None.
+    ``texts_per_language`` different texts; copies of a text count once. Without any usable
+    row there are no filters: None.
     """
     rows = df.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = rows.groupBy("lang", F.xxhash64("text").alias("text_hash")).count()
+    texts = texts.groupBy("lang").agg(F.sum("count").alias("copies"), F.count("*").alias("different")).collect()
+    counts = {r.lang: r.copies for r in texts}
     if not counts:
         return None
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_per_language / n))))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    share = F.create_map(*(F.lit(x) for r in texts for x in (r.lang, min(1.0, texts_per_language / r.different))))
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.fingerprints import fingerprint, likeness, with_paragraphs, without_paragraphs
@@ -49,6 +50,18 @@ def test_texts_in_other_languages_go(spark, sf001):
     assert {r.doc_id for r in in_known_language(rows, filters).collect()} == set(range(len(known)))
 
 
+def test_copies_of_a_text_count_once_in_learning(spark):
+    words = {"en": "the house on this hill was white", "de": "das haus auf diesem berg war klein"}
+    texts = [(lang, f"{w} {w[i:]}") for lang, w in words.items() for i in range(20)]
+    once = spark.createDataFrame(texts, "lang string, text string")
+    often = once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.length("text") % 2 == 0, 3000).otherwise(1000)))).drop("copy")
+    a, b = learn_filters(once, texts_per_language=20), learn_filters(often, texts_per_language=20)
+    assert sorted(a.languages) == sorted(b.languages) and a.slots.any()
+    order = [b.languages.index(x) for x in a.languages]
+    for i, k in enumerate(order):
+        assert np.array_equal(a.slots[0] >> np.uint64(i) & np.uint64(1), b.slots[0] >> np.uint64(k) & np.uint64(1))
+
+
 def test_quality_of_held_out_texts(spark, sf001, odd_rows):
     scores = document_quality_job(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").collect()
     assert np.mean([r.predicted == r.quality for r in scores]) > 0.95
