@@ -32,10 +32,10 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 #: Suffixes that one part of the tree holds, and the most that one word prefix may bring.
-PART_SUFFIXES = 1 << 21
-HOT_PREFIX = PART_SUFFIXES >> 3
+PART_SUFFIXES = 1 << 20
+HOT_PREFIX = PART_SUFFIXES >> 2
 #: Text cut into words at once, in bytes.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 KEY_BITS = 40
 MAX_FILTER_BITS = 30
 #: ASCII letters in lower case, tabs as spaces, and every character that ends a piece as a full stop.

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import component_roots
+from quarry.llm.key_filters import key_filter, maybe_among
 from quarry.llm.stored import stored
 from quarry.llm.text_buffers import text_blocks
 
@@ -107,18 +108,18 @@ def one_of_each_class(
     """The rows of ``df``, all columns as they are, that have the smallest id of their class.
 
     Of rows that repeat both id and text one stays. Rows with a null id stay only if their
-    class has no other.
+    class has no other. Only texts that may have to go are shuffled, not those that stay.
     """
     classes = near_duplicate_classes(df, id_col, text_col, shingle_words, max_bits)
-    kept = stored(classes.where(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("id").count(), "kept-ids")
-
-    def rows(which: DataFrame) -> DataFrame:
-        return df.join(which.select(F.col("id").alias("kept_id")), F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
-
-    repeated = kept.where("count > 1")
-    if repeated.isEmpty():
-        return rows(kept)
-    return rows(kept.where("count = 1")).union(rows(repeated).dropDuplicates([id_col, text_col]))
+    stays = F.col("id").eqNullSafe(F.col("component_id"))
+    ids = classes.groupBy("id").agg(F.count_if(stays).alias("staying")).where("staying <> 1")
+    ids = stored(ids, "dropped-or-repeated")
+    known = key_filter(ids)
+    untouched = df.join(known, maybe_among(df[id_col], known), "left_anti")
+    others = df.join(known, maybe_among(df[id_col], known), "left_semi")
+    dropped = ids.where("staying = 0")
+    others = others.join(dropped, df[id_col].eqNullSafe(dropped["id"]), "left_anti")
+    return untouched.union(others.dropDuplicates([id_col, text_col]))
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

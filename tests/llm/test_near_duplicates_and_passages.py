@@ -60,6 +60,18 @@ def test_near_duplicate_classes(spark, rows):
     assert sorted(x for x in kept if x is not None) == [1, 3, 7, 8, 9, 10] and kept.count(None) == 1
 
 
+def test_kept_texts_are_not_shuffled(spark, rows, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        one_of_each_class(spark.createDataFrame(rows, SCHEMA)).explain("simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    kept = capsys.readouterr().out.split("Union")[1].split("\n   +- ")[0]
+    above_filter = kept.split("BroadcastExchange")[0]
+    assert "LeftAnti" in above_filter and "text" in above_filter and "Exchange hashpartitioning" not in above_filter
+
+
 @pytest.mark.parametrize("hot_texts, bytes_per_group", [(1, 1 << 25), (2, 500), (1 << 16, 1000), (1 << 16, 1 << 25)])
 def test_repeated_passages(spark, rows, hot_texts, bytes_per_group, monkeypatch):
     monkeypatch.setattr("quarry.llm.repeated_passages.BYTES_PER_GROUP", bytes_per_group)
