@@ -1,35 +1,38 @@
-"""Refresh jobs over a folder of tables, each maintaining a fresh snapshot
-store under the working folder."""
+"""Refresh jobs over a folder of tables, each keeping the order tables in a fresh folder under
+the working folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.maintain import refresh
+from quarry.maintain.refresh import OrderTables, apply_all
 from quarry.session import new_work_dir
 from quarry.tables import Tables
 
 
 def apply_inserts_job(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
     """Orders after adding refresh set ``n``'s new orders and lines."""
-    t = Tables.load(spark, folder)
-    store = refresh.order_store(spark, new_work_dir(spark, "refresh-inserts"))
-    refresh.start(t, store)
-    refresh.apply_set(t, store, n, inserts=True, deletes=False)
-    return store.read("orders")
+    t, tables = Tables.load(spark, folder), OrderTables(spark, new_work_dir(spark, "refresh-inserts"))
+    tables.start(t)
+    tables.apply(t, n, deletes=False)
+    return tables.read("orders")
 
 
 def apply_deletes_job(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
     """Orders after removing refresh set ``n``'s listed orders and their lines."""
-    t = Tables.load(spark, folder)
-    store = refresh.order_store(spark, new_work_dir(spark, "refresh-deletes"))
-    refresh.start(t, store)
-    refresh.apply_set(t, store, n, inserts=False, deletes=True)
-    return store.read("orders")
+    t, tables = Tables.load(spark, folder), OrderTables(spark, new_work_dir(spark, "refresh-deletes"))
+    tables.start(t)
+    tables.apply(t, n, inserts=False)
+    return tables.read("orders")
 
 
 def refresh_cycle_job(spark: SparkSession, folder: str) -> DataFrame:
     """All refresh sets applied in order, with table sizes after each."""
-    t = Tables.load(spark, folder)
-    store = refresh.order_store(spark, new_work_dir(spark, "refresh-cycle"))
-    return refresh.refresh_cycle(t, store)
+    tables = OrderTables(spark, new_work_dir(spark, "refresh-cycle"))
+    return apply_all(Tables.load(spark, folder), tables).sizes()
+
+
+def merge_on_read_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines after all refresh sets, compacted after every second one."""
+    tables = OrderTables(spark, new_work_dir(spark, "refresh-merge"))
+    return apply_all(Tables.load(spark, folder), tables, compact_every=2).read("lineitem")

@@ -1,16 +1,14 @@
 """Refresh sets: new orders with their lines, and orders to delete.
 
-A refresh set ``n`` carries new orders and lines (``refresh_set = n``) and
-the order keys to delete. Applying it is safe to repeat: an order is only
-added when its key is absent, a line only when its ``(l_orderkey,
-l_linenumber)`` is absent, and deleting an absent key does nothing. Exact
-repeated rows count once everywhere.
-
-The maintained tables live in a :class:`SnapshotStore` bucketed by order-key
-range. New orders of one set take free key slots in one key range and the
-deleted orders of a set are one range of base orders, so a set rewrites only
-the few buckets those ranges cover; orders and lines of a set commit
-together.
+A refresh set ``n`` carries new orders and lines (``refresh_set = n``) and the order keys to
+delete. An order is only added when its key is absent, a line only when its ``(l_orderkey,
+l_linenumber)`` is absent, and deleting an absent key does nothing. Exact repeated rows count
+once everywhere.
+
+The order tables are kept as a base and the changes of each set beside it
+(:mod:`quarry.maintain.published`). Applying a set writes only the rows that it adds and the
+keys that it deletes; joins resolve them when the tables are read. :func:`compact` writes what
+is read as a new base now and then, so that reads stay fast. Files once written never change.
 """
 
 from __future__ import annotations
@@ -20,161 +18,136 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.maintain.snapshots import SnapshotStore, key_range_bucket
+from quarry.maintain.published import Published, publish, published
 from quarry.schema import LINEITEM, ORDERS
 from quarry.tables import Tables, distinct_rows
 
-ORDER_KEYS = ["o_orderkey"]
-LINE_KEYS = ["l_orderkey", "l_linenumber"]
-KEYS_PER_BUCKET = 1 << 20
-"""Order keys per bucket; about 262,000 orders (and their lines) each."""
-
-
-def order_store(spark: SparkSession, root: str, keys_per_bucket: int = KEYS_PER_BUCKET) -> SnapshotStore:
-    return SnapshotStore(
-        spark,
-        root,
-        {"orders": ORDERS.struct(), "lineitem": LINEITEM.struct()},
-        {
-            "orders": key_range_bucket("o_orderkey", keys_per_bucket),
-            "lineitem": key_range_bucket("l_orderkey", keys_per_bucket),
-        },
-        {"orders": ORDER_KEYS, "lineitem": LINE_KEYS},
-    )
+BASE = "base"
+SPECS = {"orders": ORDERS, "lineitem": LINEITEM}
+KEYS = {"orders": ["o_orderkey"], "lineitem": ["l_orderkey", "l_linenumber"]}
+SIZES = (
+    "refresh_set int, orders_inserted bigint, lines_inserted bigint, orders_deleted bigint, "
+    "lines_deleted bigint, orders_after bigint, lines_after bigint"
+)
 
 
 @dataclass
 class RefreshSet:
+    """What a set asks for: distinct new orders and lines, and keys to delete."""
+
     orders: DataFrame
-    lines: DataFrame
+    lineitem: DataFrame
     delete_keys: DataFrame
 
 
 def refresh_set(t: Tables, n: int) -> RefreshSet:
-    """Distinct new orders, new lines and delete keys of set ``n``."""
-    orders = distinct_rows(
-        t["dss_new_orders"].filter(F.col("refresh_set") == n).select(*ORDERS.column_names), ORDER_KEYS
-    )
-    lines = distinct_rows(
-        t["dss_new_lineitem"].filter(F.col("refresh_set") == n).select(*LINEITEM.column_names), LINE_KEYS
+    own = F.col("refresh_set") == n
+    return RefreshSet(
+        distinct_rows(t["dss_new_orders"].filter(own).select(*ORDERS.column_names), KEYS["orders"]),
+        distinct_rows(t["dss_new_lineitem"].filter(own).select(*LINEITEM.column_names), KEYS["lineitem"]),
+        t["dss_delete_keys"].filter(own).select("d_orderkey").distinct(),
     )
-    keys = t["dss_delete_keys"].filter(F.col("refresh_set") == n).select("d_orderkey").distinct()
-    return RefreshSet(orders, lines, keys)
-
-
-def apply_inserts(
-    orders: DataFrame, lines: DataFrame, new_orders: DataFrame, new_lines: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """``(orders, lines, added_orders, added_lines)`` after adding the new
-    orders and lines whose keys are absent."""
-    added_o = new_orders.join(orders.select(F.col("o_orderkey").alias("_k")), F.col("o_orderkey") == F.col("_k"), "left_anti")
-    added_l = new_lines.join(
-        lines.select(F.col("l_orderkey").alias("_k"), F.col("l_linenumber").alias("_n")),
-        (F.col("l_orderkey") == F.col("_k")) & (F.col("l_linenumber") == F.col("_n")),
-        "left_anti",
-    )
-    return orders.unionByName(added_o), lines.unionByName(added_l), added_o, added_l
-
-
-def apply_deletes(orders: DataFrame, lines: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Orders and lines without the listed order keys (absent keys ignored)."""
-    k = keys.select(F.col("d_orderkey").alias("_d")).distinct()
-    return (
-        orders.join(k, F.col("o_orderkey") == F.col("_d"), "left_anti"),
-        lines.join(k, F.col("l_orderkey") == F.col("_d"), "left_anti"),
-    )
-
-
-def start(t: Tables, store: SnapshotStore) -> dict:
-    """Commit version 0: the distinct rows of the order and line tables."""
-    if store.is_committed(0):
-        return store.record(0)
-    orders = t.distinct("dss_orders").select(*ORDERS.column_names)
-    lines = t.distinct("dss_lineitem").select(*LINEITEM.column_names)
-    return store.commit(0, {"orders": (orders, None), "lineitem": (lines, None)}, {"refresh_set": 0})
-
-
-def _count(df: DataFrame) -> int:
-    return df.count()
-
-
-def apply_set(
-    t: Tables, store: SnapshotStore, n: int, inserts: bool = True, deletes: bool = True
-) -> dict:
-    """Apply refresh set ``n`` on top of the newest version and commit it as
-    version ``n``; an already committed set is skipped. Sets are numbered from
-    1, as version 0 is the loaded tables; they may come in any order."""
-    if n < 1:
-        raise ValueError(f"refresh sets are numbered from 1, not {n}")
-    if store.is_committed(n):
-        return store.record(n)
-    rs = refresh_set(t, n)
-    touched = set()
-    if inserts:
-        touched |= store.touched_buckets("orders", rs.orders.select("o_orderkey"))
-        touched |= store.touched_buckets("orders", rs.lines.select(F.col("l_orderkey").alias("o_orderkey")))
-    if deletes:
-        touched |= store.touched_buckets("orders", rs.delete_keys.select(F.col("d_orderkey").alias("o_orderkey")))
-    prev = store.record()
-    orders = store.read("orders", only_buckets=touched)
-    lines = store.read("lineitem", only_buckets=touched)
-    before_o, before_l = _count(orders), _count(lines)
-    added_o = added_l = 0
-    if inserts:
-        orders, lines, new_o, new_l = apply_inserts(orders, lines, rs.orders, rs.lines)
-        added_o, added_l = _count(new_o), _count(new_l)
-    if deletes:
-        orders, lines = apply_deletes(orders, lines, rs.delete_keys)
-    after_o, after_l = _count(orders), _count(lines)
-    stats = dict(prev.get("stats", {}))
-    total_o = stats.get("orders_after", None)
-    total_l = stats.get("lines_after", None)
-    if total_o is None:
-        total_o, total_l = store.read("orders").count(), store.read("lineitem").count()
-    stats = {
-        "refresh_set": n,
-        "orders_inserted": added_o,
-        "lines_inserted": added_l,
-        "orders_deleted": before_o + added_o - after_o,
-        "lines_deleted": before_l + added_l - after_l,
-        "orders_after": total_o - before_o + after_o,
-        "lines_after": total_l - before_l + after_l,
-    }
-    return store.commit(n, {"orders": (orders, touched), "lineitem": (lines, touched)}, stats)
 
 
 def refresh_sets(t: Tables) -> list[int]:
     """Refresh set numbers present in the refresh tables (a handful)."""
-    sets = (
-        t["dss_new_orders"].select("refresh_set")
-        .unionByName(t["dss_new_lineitem"].select("refresh_set"))
-        .unionByName(t["dss_delete_keys"].select("refresh_set"))
-        .distinct()
-        .collect()
-    )
-    return sorted(int(r["refresh_set"]) for r in sets if r["refresh_set"] is not None)
-
-
-def refresh_cycle(t: Tables, store: SnapshotStore) -> DataFrame:
-    """Apply every refresh set in order (inserts, then deletes), committing a
-    snapshot after each; committed sets are skipped, so a stopped run resumes
-    at the next set. Returns one row of sizes per set."""
-    start(t, store)
-    records = [apply_set(t, store, n) for n in refresh_sets(t)]
-    rows = [
-        (
-            r["stats"]["refresh_set"],
-            r["stats"]["orders_inserted"],
-            r["stats"]["lines_inserted"],
-            r["stats"]["orders_deleted"],
-            r["stats"]["lines_deleted"],
-            r["stats"]["orders_after"],
-            r["stats"]["lines_after"],
-        )
-        for r in records
-    ]
-    return t.spark.createDataFrame(
-        rows,
-        "refresh_set int, orders_inserted bigint, lines_inserted bigint, orders_deleted bigint, "
-        "lines_deleted bigint, orders_after bigint, lines_after bigint",
-    )
+    names = ("dss_new_orders", "dss_new_lineitem", "dss_delete_keys")
+    numbers = [t[n].select("refresh_set").distinct() for n in names]
+    found = numbers[0].union(numbers[1]).union(numbers[2]).distinct().collect()
+    return sorted(r["refresh_set"] for r in found if r["refresh_set"] is not None)
+
+
+class OrderTables:
+    """Orders and lines under ``root``: a base, and the changes of the sets applied since."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def history(self) -> list[Published]:
+        return published(self.spark, self.root)
+
+    def applied(self) -> list[int]:
+        """The sets applied so far, in the order in which they were."""
+        return [int(p.name.removeprefix("set")) for p in self.history() if p.name != BASE]
+
+    def read(self, table: str, sets_seen: int | None = None) -> DataFrame:
+        """``orders`` or ``lineitem`` as they are after the first ``sets_seen`` sets (default:
+        all that are applied). Later sets and compactions don't change what is returned."""
+        base, since = self._parts(sets_seen)
+        rows = self._rows([base], table)
+        if not since:
+            return rows
+        key = F.col(KEYS[table][0])
+        gone = self.spark.read.schema("d_orderkey bigint, step int").parquet(*[f"{p.folder}/delete_keys" for p in since])
+        gone = gone.groupBy("d_orderkey").agg(F.max("step").alias("last_step"))
+        added = self.spark.read.schema(SPECS[table].struct().add("step", "integer")).parquet(*[f"{p.folder}/{table}" for p in since])
+        added = added.join(gone, (key == F.col("d_orderkey")) & (F.col("step") <= F.col("last_step")), "left_anti")
+        return rows.join(gone, key == F.col("d_orderkey"), "left_anti").unionByName(added.drop("step"))
+
+    def _parts(self, sets_seen: int | None) -> tuple[Published, list[Published]]:
+        """The newest base written before set ``sets_seen + 1``, and the sets after that base."""
+        base, since, seen = None, [], 0
+        for p in self.history():
+            if p.name == BASE:
+                base, since = p, []
+            elif seen == sets_seen:
+                break
+            else:
+                since.append(p)
+                seen += 1
+        if base is None:
+            raise ValueError(f"no order tables under {self.root}")
+        return base, since
+
+    def _rows(self, parts: list[Published], table: str) -> DataFrame:
+        return self.spark.read.schema(SPECS[table].struct()).parquet(*[f"{p.folder}/{table}" for p in parts])
+
+    def start(self, t: Tables) -> None:
+        """Publish the distinct rows of the loaded order and line tables as the first base."""
+        if not self.history():
+            tables = {name: t.distinct(f"dss_{name}").select(*spec.column_names) for name, spec in SPECS.items()}
+            publish(self.spark, self.root, BASE, tables)
+
+    def compact(self) -> None:
+        """Publish the tables as they are read now as a new base."""
+        publish(self.spark, self.root, BASE, {name: self.read(name) for name in SPECS})
+
+    def apply(self, t: Tables, n: int, inserts: bool = True, deletes: bool = True) -> None:
+        """Store what refresh set ``n`` changes; a set already applied is skipped."""
+        if n in self.applied():
+            return
+        asked, step = refresh_set(t, n), len(self.history())
+        keys = asked.delete_keys if deletes else asked.delete_keys.limit(0)
+        changes = {"delete_keys": keys.select("d_orderkey", F.lit(step).alias("step"))}
+        for table, key in KEYS.items():
+            new = getattr(asked, table) if inserts else getattr(asked, table).limit(0)
+            # Reducing the large table to the keys asked for keeps the join's other side small.
+            present = self.read(table).select(*key).join(new.select(*key), key, "left_semi")
+            changes[table] = new.join(present, key, "left_anti").withColumn("step", F.lit(step))
+        publish(self.spark, self.root, f"set{n}", changes)
+
+    def sizes(self) -> DataFrame:
+        """One row per applied set: rows inserted and deleted, and the tables' sizes after it."""
+        rows = []
+        sets = [p for p in self.history() if p.name != BASE]
+        before = {table: self.read(table, 0).count() for table in SPECS}
+        for seen, p in enumerate(sets, 1):
+            after = {table: self.read(table, seen).count() for table in SPECS}
+            inserted = {table: self._rows([p], table).count() for table in SPECS}
+            deleted = [before[x] + inserted[x] - after[x] for x in SPECS]
+            rows.append((self.applied()[seen - 1], *inserted.values(), *deleted, *after.values()))
+            before = after
+        return self.spark.createDataFrame(rows, SIZES)
+
+
+def apply_all(t: Tables, tables: OrderTables, compact_every: int = 0) -> OrderTables:
+    """Apply every refresh set in order. Sets already applied are skipped, so a stopped run goes
+    on where it was. With ``compact_every`` the tables are compacted after so many sets."""
+    tables.start(t)
+    for n in refresh_sets(t):
+        if n not in tables.applied():
+            tables.apply(t, n)
+            if compact_every and len(tables.applied()) % compact_every == 0:
+                tables.compact()
+    return tables

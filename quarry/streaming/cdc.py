@@ -11,10 +11,10 @@ change does nothing.
 The batch form reduces the feed to the newest change per key with
 ``max_by``, which Spark aggregates partially before the shuffle, so a key
 that changes very often costs no more than any other. The streaming form
-applies the same reduction to each micro-batch and merges it into a
-:class:`~quarry.maintain.snapshots.SnapshotStore` bucketed by key hash,
-rewriting only the buckets the batch touches and committing each batch as
-one version named by its batch id, so a replayed batch is skipped.
+publishes each micro-batch's newest changes as plain Parquet
+(:mod:`quarry.maintain.published`) under the batch's id, so a replayed batch
+is skipped, and reduces them again when the replica is read. Now and then the
+newest change of every key is published as a new base.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.maintain.snapshots import SnapshotStore, key_hash_bucket
+from quarry.maintain.published import Published, publish, published
 
 
 def payload_columns(changes: DataFrame, key: str, seq: str, op: str, extra: Sequence[str] = ("change_ts",)) -> list[str]:
@@ -67,42 +67,38 @@ def apply_changes(
 
 # -- streaming ---------------------------------------------------------------
 
-STATE_TABLE = "replica"
-BUCKETS = 64
+CHANGES = "changes"
+BASE = "base"
+COMPACT_EVERY = 100
+"""Micro-batches between two bases."""
 
 
-def replica_store(spark: SparkSession, root: str, schema: T.StructType, key: str = "id", buckets: int = BUCKETS) -> SnapshotStore:
-    """Snapshot store of a replica's state: ``key, seq, op`` and the payload."""
-    return SnapshotStore(spark, root, {STATE_TABLE: schema}, {STATE_TABLE: key_hash_bucket(key, buckets)}, {STATE_TABLE: [key]})
+def state_schema(changes_schema: T.StructType, key: str, seq: str, op: str, drop: Sequence[str] = ("change_ts",)) -> T.StructType:
+    """``key, seq, op`` and the payload."""
+    kept = [n for n in changes_schema.fieldNames() if n not in (key, seq, op, *drop)]
+    return T.StructType([T.StructField(n, changes_schema[n].dataType, True) for n in (key, seq, op, *kept)])
 
 
-def state_schema(changes_schema: T.StructType, key: str, seq: str, op: str, drop: Sequence[str] = ("change_ts",)) -> T.StructType:
-    fields = {f.name: f for f in changes_schema.fields}
-    ordered = [key, seq, op] + [f.name for f in changes_schema.fields if f.name not in (key, seq, op, *drop)]
-    return T.StructType([T.StructField(n, fields[n].dataType, True) for n in ordered])
-
-
-def merge_batch(store: SnapshotStore, batch: DataFrame, version: int, key: str, seq: str, op: str) -> dict | None:
-    """Merge one micro-batch into the newest replica state as ``version``;
-    a version already committed (a replayed batch) is skipped."""
-    if store.is_committed(version):
-        return None
-    cols = store.schemas[STATE_TABLE].fieldNames()
-    payload = [c for c in cols if c not in (key, seq, op)]
-    changes = latest_per_key(distinct_changes(batch, seq), key, seq, [op, *payload]).select(*cols)
-    touched = store.touched_buckets(STATE_TABLE, changes.select(key))
-    if not touched:
-        return store.commit(version, {}, {"changes": 0})
-    current = store.read(STATE_TABLE, only_buckets=touched)
-    merged = latest_per_key(current.unionByName(changes), key, seq, [op, *payload]).select(*cols)
-    return store.commit(version, {STATE_TABLE: (merged, touched)}, {"batch_version": version})
-
-
-def live_rows(store: SnapshotStore, key: str = "id", seq: str = "seq", op: str = "op") -> DataFrame:
-    """The replica's present rows: keys whose last change is not a delete."""
-    state = store.read(STATE_TABLE)
-    payload = [c for c in state.columns if c not in (key, seq, op)]
-    return state.filter(F.col(op) != "D").select(key, *payload)
+def newest_changes(spark: SparkSession, target: str, schema: T.StructType, key: str, seq: str) -> DataFrame:
+    """The newest change of every key seen so far, deletes included; ``schema`` is that of
+    :func:`state_schema`."""
+    parts: list[Published] = []
+    for p in published(spark, target):
+        parts = [p] if p.name == BASE else [*parts, p]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*[f"{p.folder}/{CHANGES}" for p in parts])
+    return latest_per_key(rows, key, seq, [n for n in schema.fieldNames() if n not in (key, seq)]).select(*schema.fieldNames())
+
+
+def compact(spark: SparkSession, target: str, schema: T.StructType, key: str, seq: str) -> None:
+    """Publish the newest changes as a base, so that earlier batches need not be read again."""
+    publish(spark, target, BASE, {CHANGES: newest_changes(spark, target, schema, key, seq)})
+
+
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", str(max_files)) if max_files else reader).parquet(source)
 
 
 def replicate(
@@ -116,6 +112,7 @@ def replicate(
     seq: str = "seq",
     op: str = "op",
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Start replicating the Parquet change files arriving in ``source`` into
     the replica at ``target``; progress is kept in ``checkpoint``.
@@ -124,20 +121,22 @@ def replicate(
     ``{"availableNow": True}`` to catch up and stop, or
     ``{"processingTime": "1 minute"}``. Returns the started query.
     """
-    store = replica_store(spark, target, state_schema(schema, key, seq, op), key)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source)
+    state = state_schema(schema, key, seq, op)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(store, batch, batch_id + 1, key, seq, op)
+        if f"batch{batch_id}" in {p.name for p in published(spark, target)}:
+            return
+        payload = [n for n in state.fieldNames() if n not in (key, seq)]
+        newest = latest_per_key(batch, key, seq, payload).select(*state.fieldNames())
+        publish(spark, target, f"batch{batch_id}", {CHANGES: newest})
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, target, state, key, seq)
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    writer = file_stream(spark, source, schema, max_files_per_trigger).writeStream.foreachBatch(apply)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def replica(spark: SparkSession, target: str, schema: T.StructType, key: str = "id", seq: str = "seq", op: str = "op") -> DataFrame:
-    """The present rows of the replica at ``target``."""
-    return live_rows(replica_store(spark, target, state_schema(schema, key, seq, op), key), key, seq, op)
+    """The present rows of the replica at ``target``: keys whose newest change is no delete."""
+    newest = newest_changes(spark, target, state_schema(schema, key, seq, op), key, seq)
+    return newest.filter(F.col(op) != "D").drop(seq, op)

@@ -17,7 +17,9 @@ from a per-block summary. With unique ``seq`` values a block holds at most
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.streaming.cdc import distinct_changes
@@ -53,13 +55,34 @@ def classify_changes(
     ops = distinct_changes(changes.select(seq, key, op), seq)
     with_prev = previous_in_key(ops, key, seq, op, "_prev_op", block_size)
     live = F.coalesce(F.col("_prev_op").isin("I", "U"), F.lit(False))
-    outcome = (
-        F.when((F.col(op) == "I") & live, F.lit("duplicate_insert"))
-        .when((F.col(op) == "U") & ~live, F.lit("missing_update"))
-        .when((F.col(op) == "D") & ~live, F.lit("missing_delete"))
+    return with_prev.select(seq, key, op, _outcome(F.col(op), live).alias("outcome"))
+
+
+def _outcome(op: Column, live: Column) -> Column:
+    return (
+        F.when((op == "I") & live, F.lit("duplicate_insert"))
+        .when((op == "U") & ~live, F.lit("missing_update"))
+        .when((op == "D") & ~live, F.lit("missing_delete"))
         .otherwise(F.lit("applied"))
     )
-    return with_prev.select(seq, key, op, outcome.alias("outcome"))
+
+
+def classify_arrivals(arrived: DataFrame, newest: DataFrame, removals: Sequence[int] = ()) -> DataFrame:
+    """``seq, id, op, outcome`` of changes that arrive at a replica.
+
+    ``newest`` holds the newest change of every key before them. Changes that are not newer
+    than that do nothing and are left out. ``removals`` are the numbers of the changes after
+    which the whole table was emptied.
+    """
+    ops = arrived.select("seq", "id", "op").distinct()
+    before = newest.select("id", "seq", "op").join(ops.select("id"), "id", "left_semi")
+    new = ops.join(before.select("id", F.col("seq").alias("_seen")), "id", "left").filter("_seen is null or seq > _seen")
+    both = new.select("id", "seq", "op", F.lit(True).alias("_new")).union(before.withColumn("_new", F.lit(False)))
+    both = previous_in_key(both.withColumn("_change", F.struct("seq", "op")), "id", "seq", "_change", "_before").filter("_new")
+    live = F.col("_before.op").isin("I", "U")
+    for seq in removals:
+        live = live & ~((F.col("_before.seq") <= seq) & (F.col("seq") > seq))
+    return both.select("seq", "id", "op", _outcome(F.col("op"), F.coalesce(live, F.lit(False))).alias("outcome"))
 
 
 LOGGED_OUTCOMES = ("duplicate_insert", "missing_update")

@@ -1,41 +1,43 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.maintain import refresh
+from quarry.maintain.published import published
 from quarry.maintain.reference_sql import reference_sql
+from quarry.maintain.refresh import OrderTables, apply_all, refresh_sets
 from quarry.session import new_work_dir
+from quarry.sources import fs
 from quarry.tables import Tables
 from tests.oracle import assert_same, duck
 
 
-def _store(spark, bucket_keys=64):
-    return refresh.order_store(spark, new_work_dir(spark, "store"), keys_per_bucket=bucket_keys)
+def started(spark, t):
+    tables = OrderTables(spark, new_work_dir(spark, "orders"))
+    tables.start(t)
+    return tables
 
 
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 def test_inserts_and_deletes_match_sql(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
     t = Tables.load(spark, folder)
-    store = _store(spark)
-    refresh.start(t, store)
-    refresh.apply_set(t, store, 1, inserts=True, deletes=False)
-    assert_same(store.read("orders").collect(), duck(folder).execute(reference_sql("orders_after_inserts")).fetchall(), ordered=False)
-    # Applying the same set again changes nothing.
-    again = refresh.apply_inserts(store.read("orders"), store.read("lineitem"), *[refresh.refresh_set(t, 1).orders, refresh.refresh_set(t, 1).lines])
-    assert again[2].count() == 0 and again[3].count() == 0
-    store2 = _store(spark)
-    refresh.start(t, store2)
-    refresh.apply_set(t, store2, 1, inserts=False, deletes=True)
-    assert_same(store2.read("orders").collect(), duck(folder).execute(reference_sql("orders_after_deletes")).fetchall(), ordered=False)
+    added = started(spark, t)
+    added.apply(t, 1, deletes=False)
+    assert_same(added.read("orders").collect(), duck(folder).execute(reference_sql("orders_after_inserts")).fetchall(), ordered=False)
+    removed = started(spark, t)
+    removed.apply(t, 1, inserts=False)
+    assert_same(removed.read("orders").collect(), duck(folder).execute(reference_sql("orders_after_deletes")).fetchall(), ordered=False)
     keys = {r[0] for r in t["dss_delete_keys"].filter("refresh_set = 1").collect()}
-    assert store2.read("lineitem").filter(F.col("l_orderkey").isin(list(keys))).count() == 0
+    assert removed.read("lineitem").filter(F.col("l_orderkey").isin(list(keys))).count() == 0
 
 
-def _brute_force_cycle(folder):
+def replay(folder, sets=None):
+    """Sizes after every set, and orders and lines after the last, row by row."""
     con = duck(folder)
     orders = {r[0]: r for r in con.execute("SELECT DISTINCT * FROM dss_orders").fetchall()}
     lines = {(r[0], r[3]): r for r in con.execute("SELECT DISTINCT * FROM dss_lineitem").fetchall()}
-    sets = sorted({r[0] for r in con.execute("SELECT refresh_set FROM dss_new_orders UNION SELECT refresh_set FROM dss_new_lineitem UNION SELECT refresh_set FROM dss_delete_keys").fetchall()})
+    if sets is None:
+        names = ("dss_new_orders", "dss_new_lineitem", "dss_delete_keys")
+        sets = sorted({r[0] for n in names for r in con.execute(f"SELECT refresh_set FROM {n}").fetchall()})
     out = []
     for n in sets:
         oi = li = 0
@@ -48,35 +50,52 @@ def _brute_force_cycle(folder):
                 lines[(r[0], r[3])] = r
                 li += 1
         keys = {r[0] for r in con.execute(f"SELECT d_orderkey FROM dss_delete_keys WHERE refresh_set = {n}").fetchall()}
-        od = sum(1 for k in list(orders) if k in keys)
+        od, ld = sum(k in keys for k in orders), sum(k[0] in keys for k in lines)
         orders = {k: v for k, v in orders.items() if k not in keys}
-        ld = sum(1 for k in list(lines) if k[0] in keys)
         lines = {k: v for k, v in lines.items() if k[0] not in keys}
         out.append((n, oi, li, od, ld, len(orders), len(lines)))
-    return out, orders, lines
+    return out, list(orders.values()), list(lines.values())
 
 
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-def test_refresh_cycle_matches_replay_and_resumes(spark, request, folder_name):
+def test_all_sets_match_replay_and_resume(spark, request, folder_name, compact_every):
     folder = request.getfixturevalue(folder_name)
     t = Tables.load(spark, folder)
-    want, orders, lines = _brute_force_cycle(folder)
-    store = _store(spark)
-    # Stop after the first set, then run the whole cycle: committed sets are skipped.
-    refresh.start(t, store)
-    refresh.apply_set(t, store, 1)
-    got = [tuple(r) for r in refresh.refresh_cycle(t, store).collect()]
-    assert got == want
-    assert store.latest() == want[-1][0]
-    assert store.read("orders").count() == len(orders) and store.read("lineitem").count() == len(lines)
-    assert_same(store.read("lineitem").collect(), list(lines.values()), ordered=False)
+    sizes, orders, lines = replay(folder)
+    tables = started(spark, t)
+    tables.apply(t, 1)  # a run that stopped after the first set
+    apply_all(t, tables, compact_every)
+    assert_same(tables.read("orders").collect(), orders, ordered=False)
+    assert_same(tables.read("lineitem").collect(), lines, ordered=False)
+    assert [tuple(r) for r in tables.sizes().collect()] == sizes
+    done = len(tables.history())
+    apply_all(t, tables, compact_every)
+    assert len(tables.history()) == done
 
 
-def test_sets_rewrite_only_touched_buckets(spark, sf001):
+def test_sets_in_another_order_and_reads_between_them(spark, odd):
+    t = Tables.load(spark, odd)
+    order = refresh_sets(t)[::-1]
+    tables = started(spark, t)
+    for n in order:
+        tables.apply(t, n)
+    tables.compact()
+    for seen in range(len(order) + 1):
+        _, orders, lines = replay(odd, order[:seen])
+        assert_same(tables.read("orders", seen).collect(), orders, ordered=False)
+        assert_same(tables.read("lineitem", seen).collect(), lines, ordered=False)
+
+
+def test_a_set_leaves_stored_files_untouched_and_counts_as_a_whole(spark, sf001, monkeypatch):
     t = Tables.load(spark, sf001)
-    store = _store(spark, bucket_keys=256)
-    refresh.start(t, store)
-    base = store.record(0)["tables"]["orders"]
-    rec = refresh.apply_set(t, store, 1)
-    changed = {b for b, v in rec["tables"]["orders"].items() if base.get(b) != v}
-    assert 0 < len(changed) < len(base)
+    tables = started(spark, t)
+    base = tables.history()[0].folder
+    files, before = fs.list_files(spark, f"{base}/orders"), tables.read("orders").count()
+    with monkeypatch.context() as m:  # a run that stops before the set is announced
+        m.setattr("quarry.maintain.published.announce", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            tables.apply(t, 1)
+    assert tables.read("orders").count() == before and len(published(spark, tables.root)) == 1
+    tables.apply(t, 1)
+    assert fs.list_files(spark, f"{base}/orders") == files

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.draws import MODULUS, MULTIPLIER, jump
-from quarry.maintain.snapshots import SnapshotStore, key_range_bucket
 from quarry.session import new_work_dir
 from quarry.sources import fs
 from quarry.sources.text import parse_lines, read_tbl, tbl_to_csv, write_tbl
@@ -51,12 +50,3 @@ def test_draws_of_wide_keys(spark):
 def test_a_trailing_line_end_is_no_number(spark):
     rows = spark.createDataFrame([("123\n",), ("123",)], "x string").select(converted("x", T.LongType()).alias("x")).collect()
     assert [r.x for r in rows] == [None, 123]
-
-
-def test_versions_committed_out_of_order_are_seen(spark):
-    schema = T.StructType([T.StructField("k", T.LongType())])
-    store = SnapshotStore(spark, new_work_dir(spark, "store"), {"t": schema}, {"t": key_range_bucket("k", 10)}, {"t": ["k"]})
-    for version in (0, 7, 3):
-        store.commit(version, {"t": (spark.createDataFrame([(version,)], schema), None)})
-    assert store.latest() == 3 and [r.k for r in store.read("t").collect()] == [3]
-    assert [r.k for r in store.read("t", 7).collect()] == [7]

@@ -1,11 +1,9 @@
-import time
-
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.maintain.published import published
 from quarry.schema import PROFILE_CHANGES
 from quarry.session import new_work_dir
-from quarry.sources import fs
 from quarry.streaming.cdc import apply_changes, replica, replicate
 from quarry.streaming.conflicts import classify_changes, log_exceptions, previous_in_key
 from quarry.streaming.conversion import convert_changes, cut_text, limit_lobs, lob_cut_log, quarantine
@@ -45,28 +43,18 @@ def test_batch_apply_edge_cases(spark):
 
 
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-def test_stream_with_restart_equals_batch(spark, request, folder_name):
-    folder = request.getfixturevalue(folder_name)
-    changes = feed(spark, folder)
-    src = new_work_dir(spark, "feed")
-    changes.repartitionByRange(6, "seq").write.parquet(src)
-    target, ckpt = new_work_dir(spark, "rep"), new_work_dir(spark, "ck")
+def test_stream_with_restarts_equals_batch(spark, request, folder_name):
+    changes = feed(spark, request.getfixturevalue(folder_name))
+    source, target, progress = (new_work_dir(spark, n) for n in ("feed", "replica", "progress"))
     schema = PROFILE_CHANGES.struct()
-    q = replicate(spark, src, schema, target, ckpt, {"processingTime": "0 seconds"}, max_files_per_trigger=1)
-    deadline = time.time() + 120
-    while time.time() < deadline and len(fs.list_files(spark, f"{target}/_commits")) < 2:
-        time.sleep(0.2)
-    q.stop()
-    q2 = replicate(spark, src, schema, target, ckpt, {"availableNow": True}, max_files_per_trigger=2)
-    q2.awaitTermination()
+    for part, files in ((0, 1), (1, 2), (2, None)):  # stopped and started again with other batch sizes
+        changes.filter(F.pmod(F.xxhash64("seq"), F.lit(3)) == part).repartition(2).write.mode("append").parquet(source)
+        replicate(spark, source, schema, target, progress, max_files_per_trigger=files, compact_every=2).awaitTermination()
     got = replica(spark, target, schema).select("id", *PAYLOAD)
-    want = apply_changes(None, changes)
-    assert_same(got.collect(), want.collect(), ordered=False)
-    # Re-running the finished stream applies nothing twice.
-    n = len(fs.list_files(spark, f"{target}/_commits"))
-    q3 = replicate(spark, src, schema, target, ckpt, {"availableNow": True})
-    q3.awaitTermination()
-    assert len(fs.list_files(spark, f"{target}/_commits")) == n
+    assert_same(got.collect(), apply_changes(None, changes).collect(), ordered=False)
+    done = len(published(spark, target))
+    replicate(spark, source, schema, target, progress).awaitTermination()
+    assert len(published(spark, target)) == done
 
 
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
