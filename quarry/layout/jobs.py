@@ -24,17 +24,35 @@ COLOCATED = {
 parts with supply rows."""
 
 
-def colocate(t: Tables, namespace: str, buckets: int = BUCKETS) -> dict[str, DataFrame]:
-    """Write the four co-located tables into ``namespace``."""
-    return {n: write_bucketed(t[n], f"{namespace}.{n}", k, buckets) for n, k in COLOCATED.items()}
+def colocate(t: Tables, namespace: str, buckets: int = BUCKETS) -> Tables:
+    """``t`` with the four co-located tables written to ``namespace`` and read from there.
+
+    Queries on the result join them, and count repeated rows once, without a shuffle.
+    """
+    return t.with_tables(**{n: write_bucketed(t[n], f"{namespace}.{n}", k, buckets) for n, k in COLOCATED.items()})
+
+
+def orders_with_lines(t: Tables) -> DataFrame:
+    """Every line as stored with its order's date, priority and customer."""
+    orders = t.distinct("dss_orders", ["o_orderkey", "o_custkey", "o_orderdate", "o_orderpriority"])
+    return t.lineitem.join(orders.hint("merge"), F.col("l_orderkey") == F.col("o_orderkey"))
+
+
+def parts_with_supply(t: Tables) -> DataFrame:
+    """Every supply row with its part's name, brand and type."""
+    parts = t.part.select("p_partkey", "p_name", "p_brand", "p_type")
+    return t.partsupp.join(parts.hint("merge"), F.col("ps_partkey") == F.col("p_partkey"))
 
 
 def colocate_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, lines, parts and supply rows stored bucketed by their join
-    keys; returns the stored line table."""
-    namespace = f"layout_{uuid.uuid4().hex[:10]}"
-    create_namespace(spark, namespace, new_work_dir(spark, "bucketed"))
-    return colocate(Tables.load(spark, folder), namespace)["dss_lineitem"]
+    """Orders, lines, parts and supply rows stored bucketed by their join keys, and both
+    pairs joined from there; returns the stored line table."""
+    namespace, root = f"layout_{uuid.uuid4().hex[:10]}", new_work_dir(spark, "bucketed")
+    create_namespace(spark, namespace, root)
+    t = colocate(Tables.load(spark, folder), namespace)
+    orders_with_lines(t).write.parquet(f"{root}-orders-with-lines")
+    parts_with_supply(t).write.parquet(f"{root}-parts-with-supply")
+    return t.lineitem
 
 
 def lines_per_region(t: Tables, max_bytes: int = 10 * 1024 * 1024) -> DataFrame:

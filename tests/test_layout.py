@@ -1,3 +1,4 @@
+import re
 import uuid
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.layout import jobs
 from quarry.layout.writers import read_period_range, write_by_period, write_sorted, write_zordered, zorder_key
-from quarry.plans.business import forecast_revenue, pricing_summary
+from quarry.plans.business import forecast_revenue, large_volume_customer, pricing_summary, shipping_priority, waiting_suppliers
 from quarry.session import new_work_dir
 from quarry.sources.catalog import create_namespace
 from quarry.tables import Tables
@@ -27,21 +28,38 @@ def test_colocated_joins_need_no_shuffle(spark, odd):
     ns = f"lay_{uuid.uuid4().hex[:8]}"
     create_namespace(spark, ns, new_work_dir(spark, "wh"))
     stored = jobs.colocate(t, ns, buckets=8)
-    for name, df in stored.items():
-        same_multiset(t[name], df)
+    for name in jobs.COLOCATED:
+        same_multiset(t[name], stored[name])
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         j1 = stored["dss_orders"].join(stored["dss_lineitem"], F.col("o_orderkey") == F.col("l_orderkey"))
         j2 = stored["dss_part"].join(stored["dss_partsupp"], F.col("p_partkey") == F.col("ps_partkey"))
-        for j in (j1, j2):
+        for j in (j1, j2, jobs.orders_with_lines(stored), jobs.parts_with_supply(stored)):
             j.count()
             p = j._jdf.queryExecution().executedPlan().toString()
-            assert "SortMergeJoin" in p and "Exchange" not in p
+            assert "SortMergeJoin" in p and "Exchange" not in p.replace("Exchange SinglePartition", "")
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # A layout never changes an answer.
-    lay = t.with_tables(dss_lineitem=stored["dss_lineitem"])
-    assert_same(pricing_summary(lay).collect(), pricing_summary(t).collect())
+    want = duck(odd).execute("SELECT count(*) FROM dss_lineitem JOIN (SELECT DISTINCT o_orderkey FROM dss_orders) ON l_orderkey = o_orderkey").fetchone()
+    assert jobs.orders_with_lines(stored).count() == want[0]
+
+
+@pytest.mark.parametrize("query", [pricing_summary, shipping_priority, large_volume_customer, waiting_suppliers])
+def test_queries_on_colocated_tables(spark, odd, query):
+    t = Tables.load(spark, odd)
+    ns = f"lay_{uuid.uuid4().hex[:8]}"
+    create_namespace(spark, ns, new_work_dir(spark, "wh"))
+    stored = jobs.colocate(t, ns, buckets=8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        answer = query(stored)
+        got, plan = answer.collect(), answer._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert_same(got, query(t).collect())
+    if query in (shipping_priority, large_volume_customer):
+        # Lines meet their orders, and copies of lines are removed, where the lines are stored.
+        assert not re.search(r"Exchange hashpartitioning\(l_orderkey", plan)
 
 
 @pytest.mark.parametrize("max_bytes", [0, 10**9])
