@@ -6,7 +6,7 @@ matter, and a paragraph is inserted or deleted by adding or subtracting its vect
 without the rest of the text.
 
 A vector has two parts. Sixteen 32-bit numbers are a hash of the whole paragraph and tell
-different documents apart. 128 16-bit numbers are sums of +1 and -1 chosen by each pair of
+different documents apart. 128 more 32-bit numbers are sums of +1 and -1 chosen by each pair of
 neighbouring words of the paragraph; the angle between two documents' sums estimates how
 much of their texts is the same.
 """
@@ -17,13 +17,14 @@ import base64
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from quarry.llm.text_buffers import SegmentHash, TextBlock, mixed, text_blocks
 
 SIGNS, HASHES = 128, 16
-BYTES = 2 * SIGNS + 4 * HASHES
+BYTES = 4 * (SIGNS + HASHES)
 
 
 def block_vectors(block: TextBlock) -> np.ndarray:
@@ -36,7 +37,8 @@ def block_vectors(block: TextBlock) -> np.ndarray:
         hashes = SegmentHash(data)
         begin, end = _runs(data != 10, edges)
         text = np.searchsorted(block.starts, begin, "right") - 1
-        seed = hashes.of(begin, end)
+        whole = data.tobytes()
+        seed = np.array([xxhash.xxh64_intdigest(whole[a:b]) for a, b in zip(begin.tolist(), end.tolist())], np.uint64)
         wide = np.stack([mixed(seed + np.uint64(k + 1)) for k in range(HASHES)], axis=1).astype(np.uint32)
         np.add.at(sums, text, wide)
         begin, end = _runs((data != 32) & (data != 10), edges)
@@ -49,7 +51,7 @@ def block_vectors(block: TextBlock) -> np.ndarray:
             bits = np.unpackbits(np.stack([mixed(pairs + np.uint64(k + 1)) for k in range(SIGNS // 64)], axis=1).view(np.uint8), axis=1)
             heads = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
             signs[text[heads]] = 2 * np.add.reduceat(bits, heads, axis=0, dtype=np.int64) - np.diff(np.r_[heads, len(text)])[:, None]
-    return np.c_[signs.astype("<i2").view(np.uint8), sums.astype("<u4").view(np.uint8)]
+    return np.c_[signs.astype("<i4").view(np.uint8), sums.astype("<u4").view(np.uint8)]
 
 
 def _runs(inside: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,12 +59,17 @@ def _runs(inside: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(padded[1:] & (~padded[:-1] | edges)), np.flatnonzero(padded[:-1] & (~padded[1:] | edges))
 
 
+def text_fingerprints(texts: pa.Array) -> pa.Array:
+    """The fingerprints of texts. Paragraphs are a text's lines; empty ones do not count, and a
+    null or empty text has the fingerprint of no paragraph at all."""
+    found = [base64.b64encode(row.tobytes()).decode() for block in text_blocks(texts) for row in block_vectors(block)]
+    return pa.array(found, pa.string())
+
+
 @F.arrow_udf(StringType())
 def fingerprint(text: pa.Array) -> pa.Array:
-    """The fingerprint of a text. Paragraphs are its lines; empty ones do not count, and a null
-    or empty text has the fingerprint of no paragraph at all."""
-    found = [base64.b64encode(row.tobytes()).decode() for block in text_blocks(text) for row in block_vectors(block)]
-    return pa.array(found, pa.string())
+    """:func:`text_fingerprints` as a column function."""
+    return text_fingerprints(text)
 
 
 @F.arrow_udf(StringType())
@@ -77,8 +84,7 @@ def without_paragraphs(document: pa.Array, removed: pa.Array) -> pa.Array:
     return _combined(document, removed, -1)
 
 
-@F.arrow_udf(DoubleType())
-def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
+def text_likeness(one: pa.Array, other: pa.Array) -> pa.Array:
     """How much of two documents is the same, from 0 to 1, judged by their fingerprints.
     Equal fingerprints give 1; a null gives null."""
     (a, a_hash), (b, b_hash) = (_numbers(x) for x in (one, other))
@@ -90,14 +96,20 @@ def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(np.where(equal, 1.0, angle), mask=missing)
 
 
+@F.arrow_udf(DoubleType())
+def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
+    """:func:`text_likeness` as a column function."""
+    return text_likeness(one, other)
+
+
 def _numbers(prints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw = b"".join(bytes(BYTES) if x is None else base64.b64decode(x) for x in prints.to_pylist())
     rows = np.frombuffer(raw, np.uint8).reshape(-1, BYTES)
-    return rows[:, : 2 * SIGNS].copy().view("<i2"), rows[:, 2 * SIGNS :].copy().view("<u4")
+    return rows[:, : 4 * SIGNS].copy().view("<i4"), rows[:, 4 * SIGNS :].copy().view("<u4")
 
 
 def _combined(one: pa.Array, other: pa.Array, sign: int) -> pa.Array:
     (a, a_hash), (b, b_hash) = (_numbers(x) for x in (one, other))
-    signs = (a.astype(np.int64) + sign * b.astype(np.int64)).astype("<i2").view(np.uint8)
+    signs = (a.astype(np.int64) + sign * b.astype(np.int64)).astype("<i4").view(np.uint8)
     sums = (a_hash.astype(np.int64) + sign * b_hash.astype(np.int64)).astype("<u4").view(np.uint8)
     return pa.array([base64.b64encode(row.tobytes()).decode() for row in np.c_[signs, sums]], pa.string())

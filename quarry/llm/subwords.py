@@ -98,6 +98,17 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def _other_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """The words whose bytes are not those of their ``model``."""
+    sizes = ends - starts
+    differs = sizes != sizes[model]
+    same = np.flatnonzero(~differs & (model != np.arange(len(model))))
+    word = np.repeat(same, sizes[same])
+    unequal = data[_ranges(starts[same], sizes[same])] != data[_ranges(starts[model[same]], sizes[same])]
+    differs[word[unequal]] = True
+    return np.flatnonzero(differs)
+
+
 class Lattice:
     """All segmentations of the words of a block of normalised texts.
 
@@ -121,6 +132,10 @@ class Lattice:
         self.texts = np.searchsorted(starts, bounds)
         hashes = SegmentHash(data)
         _, example, kind = np.unique(hashes.of(starts, ends), return_index=True, return_inverse=True)
+        other = _other_bytes(data, starts, ends, example[kind])
+        if len(other):  # different words with one hash: each of them counts as a word of its own
+            kind[other] = len(example) + np.arange(len(other))
+            example = np.r_[example, other]
         self._build(words, data, hashes, starts[example], ends[example])
         self.root = self._first_nodes[kind]
 
