@@ -51,7 +51,16 @@ def block_vectors(block: TextBlock) -> np.ndarray:
             bits = np.unpackbits(np.stack([mixed(pairs + np.uint64(k + 1)) for k in range(SIGNS // 64)], axis=1).view(np.uint8), axis=1)
             heads = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
             signs[text[heads]] = 2 * np.add.reduceat(bits, heads, axis=0, dtype=np.int64) - np.diff(np.r_[heads, len(text)])[:, None]
-    return np.c_[signs.astype("<i4").view(np.uint8), sums.astype("<u4").view(np.uint8)]
+    return _packed(signs, sums)
+
+
+def _packed(signs: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Rows of bytes: small numbers of either sign as small ones without, and all their first
+    bytes before all second ones, so that stored fingerprints compress well."""
+    signs = signs.astype("<i4")
+    small = ((signs << 1) ^ (signs >> 31)).astype("<u4")
+    planes = small.view(np.uint8).reshape(len(signs), SIGNS, 4).transpose(0, 2, 1).reshape(len(signs), -1)
+    return np.c_[planes, np.ascontiguousarray(sums.astype("<u4")).view(np.uint8)]
 
 
 def _runs(inside: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,11 +114,12 @@ def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
 def _numbers(prints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw = b"".join(bytes(BYTES) if x is None else base64.b64decode(x) for x in prints.to_pylist())
     rows = np.frombuffer(raw, np.uint8).reshape(-1, BYTES)
-    return rows[:, : 4 * SIGNS].copy().view("<i4"), rows[:, 4 * SIGNS :].copy().view("<u4")
+    small = np.ascontiguousarray(rows[:, : 4 * SIGNS].reshape(-1, 4, SIGNS).transpose(0, 2, 1)).view("<u4")[:, :, 0]
+    signs = (small >> 1).astype("<i4") ^ -(small & 1).astype("<i4")
+    return signs, rows[:, 4 * SIGNS :].copy().view("<u4")
 
 
 def _combined(one: pa.Array, other: pa.Array, sign: int) -> pa.Array:
     (a, a_hash), (b, b_hash) = (_numbers(x) for x in (one, other))
-    signs = (a.astype(np.int64) + sign * b.astype(np.int64)).astype("<i4").view(np.uint8)
-    sums = (a_hash.astype(np.int64) + sign * b_hash.astype(np.int64)).astype("<u4").view(np.uint8)
-    return pa.array([base64.b64encode(row.tobytes()).decode() for row in np.c_[signs, sums]], pa.string())
+    rows = _packed(a.astype(np.int64) + sign * b.astype(np.int64), a_hash.astype(np.int64) + sign * b_hash.astype(np.int64))
+    return pa.array([base64.b64encode(row.tobytes()).decode() for row in rows], pa.string())

@@ -99,13 +99,14 @@ def vocabulary(path: str) -> Vocabulary:
 
 
 def _other_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, model: np.ndarray) -> np.ndarray:
-    """The words whose bytes are not those of their ``model``."""
+    """The words whose bytes are not those of their ``model``. Words follow each other without a gap."""
     sizes = ends - starts
     differs = sizes != sizes[model]
-    same = np.flatnonzero(~differs & (model != np.arange(len(model))))
-    word = np.repeat(same, sizes[same])
-    unequal = data[_ranges(starts[same], sizes[same])] != data[_ranges(starts[model[same]], sizes[same])]
-    differs[word[unequal]] = True
+    away = np.where(differs, 0, starts[model] - starts)
+    place = np.repeat(away.astype(np.int32), sizes)
+    place += np.arange(len(data), dtype=np.int32)
+    unequal = np.flatnonzero(data != data[place])
+    differs[np.searchsorted(starts, unequal, "right") - 1] = True
     return np.flatnonzero(differs)
 
 
