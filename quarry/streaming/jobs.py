@@ -8,6 +8,7 @@ from quarry.session import new_work_dir
 from quarry.streaming.cdc import apply_changes
 from quarry.streaming.conflicts import classify_changes
 from quarry.streaming.conversion import convert_changes, limit_lobs
+from quarry.streaming.history import row_versions
 from quarry.streaming.schema_events import publish_with_schema_events
 from quarry.tables import Tables
 
@@ -48,3 +49,10 @@ def schema_change_job(spark: SparkSession, folder: str) -> DataFrame:
     new table version; the replicas of dropped tables are kept beside it."""
     events = Tables.load(spark, folder, [SCHEMA_EVENTS])[SCHEMA_EVENTS]
     return publish_with_schema_events(_feed(spark, folder), events, new_work_dir(spark, "replica-events"))
+
+
+def history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past version of each profile, written as a table and read back."""
+    out = new_work_dir(spark, "profile-history")
+    row_versions(_feed(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
