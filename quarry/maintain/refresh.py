@@ -127,6 +127,13 @@ class OrderTables:
             changes[table] = new.join(present, key, "left_anti").withColumn("step", F.lit(step))
         publish(self.spark, self.root, f"set{n}", changes)
 
+    def changed_keys(self, n: int) -> DataFrame:
+        """``key``: the orders that the ``n``-th applied set adds, deletes or adds lines to."""
+        p = [p for p in self.history() if p.name != BASE][n - 1]
+        columns = {"orders": "o_orderkey", "lineitem": "l_orderkey", "delete_keys": "d_orderkey"}
+        found = [self.spark.read.schema(f"{c} bigint").parquet(f"{p.folder}/{name}").toDF("key") for name, c in columns.items()]
+        return found[0].union(found[1]).union(found[2]).distinct()
+
     def sizes(self) -> DataFrame:
         """One row per applied set: rows inserted and deleted, and the tables' sizes after it."""
         rows = []
