@@ -7,7 +7,7 @@ smallest hash inside them. Equal strings have equal anchors, and neighbouring st
 mostly share one.
 
 1. Anchors are counted by the number of documents that have them; those in several set
-   bits in a filter of fixed size.
+   bits in a filter whose size follows the corpus, up to 128 MB.
 2. Only the text around anchors that pass the filter is sent to the task of its anchor,
    where equal strings are found.
    Anchors that stand in very many texts would make such a task too large: their
@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.stored import stored
-from quarry.llm.text_buffers import SegmentHash, TextBlock, text_blocks
+from quarry.llm.text_buffers import SegmentHash, TextBlock, mixed, text_blocks
 
 LENGTH = 50
 ANCHOR = 24
-FILTER_BITS = 27
-BYTES_PER_GROUP, ANCHORS_AT_ONCE = 1 << 24, 1 << 19
+#: A filter has about one bit for every eight bytes of text, and at most 2^30.
+BYTES_PER_BIT, MAX_FILTER_BITS = 8, 30
+BYTES_PER_GROUP, MAX_GROUP_BITS, ANCHORS_AT_ONCE = 1 << 24, 17, 1 << 19
 ROWS_AT_ONCE = 1 << 16
 #: Anchors in more texts than this are not gathered in one task.
 HOT_TEXTS = 1 << 16
@@ -55,17 +56,20 @@ def anchored_runs(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray
     starts = np.flatnonzero(inside)
     text, low = text[starts], low[starts]
     new = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (text[1:] != text[:-1])]) if len(starts) else starts
-    return text[new], starts[new], starts[np.r_[new[1:], len(starts)] - 1] if len(new) else new, low[new]
+    # The least of many hashes is small: mixed again, anchors spread evenly over groups and filters.
+    return text[new], starts[new], starts[np.r_[new[1:], len(starts)] - 1] if len(new) else new, mixed(low[new])
 
 
 def shared_anchor_filter(texts: DataFrame, length: int, hot_texts: int) -> tuple[np.ndarray, np.ndarray, int]:
     """One bit for each value of an anchor's leading hash bits: set if an anchor of that
     value stands in more than one text, and in a second filter, in more than ``hot_texts``.
-    Their size is fixed; with more anchors than bits they let more text through, never
-    less. Also returns how often shared anchors occur."""
+    With more anchors than bits they let more text through, never less. Also returns how
+    often shared anchors occur."""
 
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    group_bits = min((n_bytes // BYTES_PER_GROUP).bit_length(), FILTER_BITS - 6)
+    group_bits = min((n_bytes // BYTES_PER_GROUP).bit_length(), MAX_GROUP_BITS)
+    # Each group fills its own part of the filters, of whole words.
+    part_bits = max(min((n_bytes // BYTES_PER_BIT).bit_length(), MAX_FILTER_BITS) - group_bits, 6)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -92,20 +96,32 @@ def shared_anchor_filter(texts: DataFrame, length: int, hot_texts: int) -> tuple
             anchor, texts_each = anchor[order], texts_each[order]
             heads = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
             found = np.add.reduceat(texts_each, heads)
-            anchor, found = anchor[heads[found > 1]].astype(np.uint64) | np.uint64(group << 32), found[found > 1]
+            anchor, found = anchor[heads[found > 1]], found[found > 1]
             if len(anchor):
-                bit = anchor >> np.uint64(32 + group_bits - FILTER_BITS)
-                word, mask = (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63))
-                heads = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-                filters = [np.bitwise_or.reduceat(m, heads).view(np.int64) for m in (mask, np.where(found > hot_texts, mask, np.uint64(0)))]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (word[heads], *filters, np.add.reduceat(found, heads))], ["word", "bits", "hot", "places"])
+                bit = anchor >> np.uint32(32 - part_bits)
+                filters = [_bits(bit, part_bits), _bits(bit[found > hot_texts], part_bits) if (found > hot_texts).any() else None]
+                columns = [pa.array([group], pa.int32()), *[pa.array([x], pa.binary()) for x in filters], pa.array([int(found.sum())], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["group", "bits", "hot", "places"])
 
     packed = texts.mapInArrow(anchors, "group int, single binary, several binary, times binary")
-    found = packed.repartition(1 << group_bits, "group").sortWithinPartitions("group").mapInArrow(count, "word bigint, bits bigint, hot bigint, places bigint").toArrow()
-    filters = np.zeros((2, 1 << (FILTER_BITS - 6)), np.uint64)
+    found = packed.repartition(1 << group_bits, "group").sortWithinPartitions("group").mapInArrow(count, "group int, bits binary, hot binary, places bigint").toArrow()
+    filters = np.zeros((2, 1 << group_bits, 1 << (part_bits - 6)), np.uint64)
+    groups = found.column("group").to_pylist()
     for bits, name in zip(filters, ("bits", "hot")):
-        bits[found.column("word").to_numpy()] = found.column(name).to_numpy().view(np.uint64)
-    return filters[0], filters[1], int(found.column("places").to_numpy().sum())
+        for group, part in zip(groups, found.column(name)):
+            if part.is_valid:
+                bits[group] = np.frombuffer(part.as_buffer(), np.uint64)
+    return filters[0].ravel(), filters[1].ravel(), int(found.column("places").to_numpy().sum())
+
+
+def _bits(places: np.ndarray, size: int) -> bytes:
+    """2^size bits as 64-bit words, those at the given ascending places set."""
+    words = np.zeros(1 << (size - 6), np.uint64)
+    if len(places):
+        word = places >> np.uint32(6)
+        heads = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+        words[word[heads]] = np.bitwise_or.reduceat(np.uint64(1) << (places & np.uint32(63)).astype(np.uint64), heads)
+    return words.tobytes()
 
 
 def _packed_anchors(anchor: np.ndarray) -> pa.RecordBatch:
@@ -152,7 +168,7 @@ def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.
 
 def passes(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     """Whether the filter has the bit of each anchor."""
-    bit = anchor >> np.uint64(64 - FILTER_BITS)
+    bit = anchor >> np.uint64(65 - (64 * len(bits)).bit_length())
     return (bits[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
