@@ -55,12 +55,21 @@ def colocate_job(spark: SparkSession, folder: str) -> DataFrame:
     return t.lineitem
 
 
-def lines_per_region(t: Tables, max_bytes: int = 10 * 1024 * 1024) -> DataFrame:
-    """Lines as stored per supplier region; nation and region are always
-    replicated, the supplier table only within ``max_bytes``."""
-    suppliers, _ = replicated_if_small(t.supplier.select("s_suppkey", "s_nationkey"), max_bytes)
-    nation = replicated(t.nation.select("n_nationkey", "n_regionkey"))
-    region = replicated(t.region.select("r_regionkey", "r_name"))
+REPLICATED_BYTES = 10 * 1024 * 1024
+
+
+def with_replicated_dimensions(t: Tables, max_bytes: int = REPLICATED_BYTES) -> Tables:
+    """``t`` with its dimensions marked to be copied to every worker in joins: nation and
+    region always, supplier and customer only up to ``max_bytes`` each."""
+    small = {n: replicated_if_small(t[n], max_bytes)[0] for n in ("dss_supplier", "dss_customer")}
+    return t.with_tables(dss_nation=replicated(t.nation), dss_region=replicated(t.region), **small)
+
+
+def lines_per_region(t: Tables, max_bytes: int = REPLICATED_BYTES) -> DataFrame:
+    """Lines as stored per supplier region, joined with replicated dimensions."""
+    t = with_replicated_dimensions(t, max_bytes)
+    suppliers = t.supplier.select("s_suppkey", "s_nationkey")
+    nation, region = t.nation.select("n_nationkey", "n_regionkey"), t.region.select("r_regionkey", "r_name")
     joined = (
         t.lineitem.select("l_suppkey")
         .join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"))

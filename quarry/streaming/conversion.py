@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,55 +35,72 @@ def failed(col: str, dtype: T.DataType) -> Column:
     return F.col(col).isNotNull() & converted(col, dtype).isNull()
 
 
+def _failing(conversions: Mapping[str, T.DataType]) -> Column:
+    """The names of the failing columns joined by ``,``, or null when none fails."""
+    return F.nullif(F.concat_ws(",", *[F.when(failed(c, t), F.lit(c)) for c, t in conversions.items()]), F.lit(""))
+
+
 def convert_changes(
     changes: DataFrame, conversions: Mapping[str, T.DataType] = PROFILE_CONVERSIONS, seq: str = "seq"
 ) -> DataFrame:
     """``seq, <converted columns>, error`` per distinct change; ``error``
     names the failing columns joined by ``,`` (null when none fails)."""
     distinct = changes.select(seq, *conversions).distinct()
-    errors = F.concat_ws(
-        ",", *[F.when(failed(c, t), F.lit(c)) for c, t in conversions.items()]
-    )
     return distinct.select(
         seq,
         *[converted(c, t).alias(c) for c, t in conversions.items()],
-        F.when(errors == "", F.lit(None)).otherwise(errors).alias("error"),
+        _failing(conversions).alias("error"),
     )
 
 
-@dataclass
+MAX_ERRORS = 1000
+
+
+@dataclass(frozen=True)
 class Quarantine:
-    good: DataFrame
-    rejected: DataFrame
+    """A converted feed as written: ``changes`` holds every distinct change with its converted
+    columns, ``error`` and, where a column fails, the values ``received``."""
+
+    changes: DataFrame
     errors: int
     suspended: bool
 
+    @property
+    def good(self) -> DataFrame:
+        """The changes to apply: none while the table is suspended."""
+        good = self.changes.filter("not rejected").drop("rejected", "received", "error")
+        return good.limit(0) if self.suspended else good
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.changes.filter("rejected").drop("rejected")
+
 
 def quarantine(
     changes: DataFrame,
     folder: str,
-    max_errors: int,
+    max_errors: int | None = MAX_ERRORS,
     conversions: Mapping[str, T.DataType] = PROFILE_CONVERSIONS,
-    seq: str = "seq",
 ) -> Quarantine:
-    """Convert the feed, write passing rows (with converted columns) to
-    ``folder/good`` and failing rows with their reasons to
-    ``folder/rejected``, and report whether the failures pass
-    ``max_errors`` (the table is then suspended: nothing should be applied)."""
-    distinct = changes.distinct()
-    result = convert_changes(distinct, conversions, seq)
-    keep = [c for c in distinct.columns if c not in conversions]
-    joined = distinct.select(*keep).join(result, seq)
-    joined.filter(F.col("error").isNotNull()).write.parquet(f"{folder}/rejected")
-    rejected = changes.sparkSession.read.parquet(f"{folder}/rejected")
-    errors = rejected.count()
-    suspended = errors > max_errors
-    if not suspended:
-        joined.filter(F.col("error").isNull()).drop("error").write.parquet(f"{folder}/good")
-        good = changes.sparkSession.read.parquet(f"{folder}/good")
-    else:
-        good = joined.limit(0).drop("error")
-    return Quarantine(good, rejected, errors, suspended)
+    """Convert the feed and write it to ``folder/changes``, failing changes in a subfolder of
+    their own, counting them on the way.
+
+    More than ``max_errors`` of them suspend the table, which ``folder/suspended`` then
+    records; None sets no limit.
+    """
+    distinct, error = changes.distinct(), _failing(conversions)
+    shown = [converted(c, conversions[c]).alias(c) if c in conversions else F.col(c) for c in distinct.columns]
+    received = F.when(error.isNotNull(), F.struct(*conversions)).alias("received")
+    rows = distinct.select(*shown, received, error.alias("error"), error.isNotNull().alias("rejected"))
+    counts = Observation("conversion")
+    rows.observe(counts, F.count("error").alias("errors")).write.partitionBy("rejected").parquet(f"{folder}/changes")
+    errors = counts.get["errors"]
+    suspended = max_errors is not None and errors > max_errors
+    spark = changes.sparkSession
+    if suspended:
+        limits = spark.range(1).select(F.lit(errors).alias("errors"), F.lit(max_errors).alias("max_errors"))
+        limits.write.parquet(f"{folder}/suspended")
+    return Quarantine(spark.read.schema(rows.schema).parquet(f"{folder}/changes"), errors, suspended)
 
 
 LOB_LIMIT = 32768
@@ -126,18 +143,15 @@ def limit_lobs(
     seq: str = "seq",
 ) -> DataFrame:
     """``seq, <text columns>, <binary columns>, cut`` per distinct change,
-    values cut to ``limit`` bytes; ``cut`` tells whether any was cut."""
-    distinct = changes.select(seq, *text_columns, *binary_columns).distinct()
-    any_cut = None
-    for c in list(text_columns) + list(binary_columns):
-        cond = F.coalesce(F.octet_length(F.col(c)) > limit, F.lit(False))
-        any_cut = cond if any_cut is None else any_cut | cond
-    return distinct.select(
+    values cut to ``limit`` bytes; ``cut`` tells whether any was cut. Values are
+    cut before they are shuffled."""
+    columns = [*text_columns, *binary_columns]
+    return changes.select(
         seq,
         *[cut_text(c, limit).alias(c) for c in text_columns],
         *[cut_binary(c, limit).alias(c) for c in binary_columns],
-        any_cut.alias("cut"),
-    )
+        (F.coalesce(F.greatest(F.lit(0), *[F.octet_length(c) for c in columns]), F.lit(0)) > limit).alias("cut"),
+    ).distinct()
 
 
 def lob_cut_log(
@@ -147,8 +161,7 @@ def lob_cut_log(
     seq: str = "seq",
 ) -> DataFrame:
     """One row per cut value: ``seq, column_name, original_bytes``."""
-    distinct = changes.select(seq, *columns).distinct()
     entries = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.octet_length(F.col(c)).cast("bigint").alias("original_bytes")) for c in columns]
     )
-    return distinct.select(seq, F.inline(entries)).filter(F.col("original_bytes") > limit)
+    return changes.select(seq, F.inline(entries)).filter(F.col("original_bytes") > limit).distinct()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import new_work_dir
 from quarry.streaming.cdc import apply_changes
-from quarry.streaming.conflicts import classify_changes
-from quarry.streaming.conversion import convert_changes, limit_lobs
+from quarry.streaming.conflicts import classify_changes, log_exceptions
+from quarry.streaming.conversion import MAX_ERRORS, PROFILE_CONVERSIONS, limit_lobs, lob_cut_log, quarantine
 from quarry.streaming.history import row_versions
 from quarry.streaming.schema_events import publish_with_schema_events
 from quarry.tables import Tables
@@ -30,18 +30,29 @@ def cdc_batch_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every distinct change against the replica's state."""
-    return classify_changes(_feed(spark, folder))
+    """Outcome of every distinct change against the replica's state; duplicate inserts and
+    missing updates also go to an exceptions table beside the outcomes."""
+    out = new_work_dir(spark, "change-outcomes")
+    classify_changes(_feed(spark, folder)).write.parquet(f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    log_exceptions(outcomes, f"{out}/exceptions")
+    return outcomes
 
 
-def data_errors_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed conversion of every distinct change, with failing columns."""
-    return convert_changes(_feed(spark, folder))
+def data_errors_job(spark: SparkSession, folder: str, max_errors: int | None = MAX_ERRORS) -> DataFrame:
+    """Typed conversion of every distinct change, with failing columns. Failing changes are
+    quarantined, and more than ``max_errors`` suspend the table."""
+    found = quarantine(_feed(spark, folder), new_work_dir(spark, "converted"), max_errors)
+    return found.changes.select("seq", *PROFILE_CONVERSIONS, "error")
 
 
 def lob_limit_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Large text and binary values cut to 32 KB, per distinct change."""
-    return limit_lobs(_feed(spark, folder))
+    """Large text and binary values cut to 32 KB, per distinct change, with a log of the cut
+    values' original sizes beside them."""
+    feed, out = _feed(spark, folder), new_work_dir(spark, "limited")
+    lob_cut_log(feed).write.parquet(f"{out}/cuts")
+    limit_lobs(feed).write.parquet(f"{out}/values")
+    return spark.read.parquet(f"{out}/values")
 
 
 def schema_change_job(spark: SparkSession, folder: str) -> DataFrame:

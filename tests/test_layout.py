@@ -73,6 +73,9 @@ def test_replication_gives_same_answer(spark, sf001, max_bytes):
     assert_same(got, want, ordered=False)
     p = jobs.lines_per_region(t, max_bytes)._jdf.queryExecution().optimizedPlan().toString()
     assert p.count("strategy=broadcast") == (3 if max_bytes else 2)
+    customers = jobs.with_replicated_dimensions(t, max_bytes).customer
+    p = t.orders.join(customers, F.col("o_custkey") == F.col("c_custkey"))._jdf.queryExecution().optimizedPlan().toString()
+    assert ("strategy=broadcast" in p) == bool(max_bytes)
 
 
 def _file_ranges(df, col):

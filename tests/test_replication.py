@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from quarry.maintain.published import published
 from quarry.schema import PROFILE_CHANGES
 from quarry.session import new_work_dir
+from quarry.streaming import jobs
 from quarry.streaming.cdc import apply_changes, replica, replicate
 from quarry.streaming.conflicts import classify_changes, log_exceptions, previous_in_key
 from quarry.streaming.conversion import convert_changes, cut_text, limit_lobs, lob_cut_log, quarantine
@@ -100,8 +101,28 @@ def test_conversion_edge_cases(spark):
     assert got[4] == (None, None, -1, "subscribe_time,sex")
     assert got[5] == (None, -2, None, "is_member")
     q = quarantine(df, new_work_dir(spark, "q"), max_errors=10)
-    assert q.errors == 4 and not q.suspended and q.good.count() == 1
-    assert quarantine(df, new_work_dir(spark, "q"), max_errors=3).suspended
+    assert q.errors == 4 and not q.suspended and [tuple(r) for r in q.good.collect()] == [(1, 123, 1, 0)]
+    assert {r.seq: tuple(r.received) for r in q.rejected.collect()}[4] == ("16094x", "70000", "-1")
+    assert not quarantine(df, new_work_dir(spark, "q"), max_errors=None).suspended
+    folder = new_work_dir(spark, "q")
+    over = quarantine(df.union(df), folder, max_errors=3)
+    assert over.suspended and over.good.count() == 0 and over.rejected.count() == 4
+    assert [tuple(r) for r in spark.read.parquet(f"{folder}/suspended").collect()] == [(4, 3)]
+    none = quarantine(df.limit(0), new_work_dir(spark, "q"), max_errors=0)
+    assert none.errors == none.changes.count() == 0 and not none.suspended
+
+
+def test_jobs_write_their_logs(spark, odd, monkeypatch, tmp_path):
+    monkeypatch.setattr(jobs, "new_work_dir", lambda _, label: f"{tmp_path}/{label}")
+    changes = feed(spark, odd)
+    assert_same(jobs.data_errors_job(spark, odd, max_errors=0).collect(), convert_changes(changes).collect(), ordered=False)
+    failing = convert_changes(changes).filter("error is not null").count()
+    assert failing and spark.read.parquet(f"{tmp_path}/converted/suspended").first().errors == failing
+    outcomes = jobs.conflicts_job(spark, odd)
+    logged = spark.read.parquet(f"{tmp_path}/change-outcomes/exceptions")
+    assert_same(logged.collect(), outcomes.filter("outcome in ('duplicate_insert', 'missing_update')").collect(), ordered=False)
+    cut = {r.seq for r in jobs.lob_limit_job(spark, odd).filter("cut").collect()}
+    assert cut == {r.seq for r in spark.read.parquet(f"{tmp_path}/limited/cuts").collect()}
 
 
 def _cut_reference(text, limit):

@@ -146,6 +146,10 @@ def test_jdbc_load_replaces(spark, odd):
     assert dict(back.dtypes)["o_totalprice"] == "decimal(15,2)"
     assert dict(back.dtypes)["o_orderdate"] == "date"
     same_multiset(orders, back)
+    ranges = read_jdbc(spark, url, "ORDERS_T", partition_column='"o_orderkey"', partitions=5)
+    assert ranges.rdd.getNumPartitions() == 5
+    assert ranges.groupBy(F.spark_partition_id()).count().count() > 1
+    same_multiset(orders, ranges.toDF(*back.columns))
 
 
 def test_stage_skips_complete_tables(spark, odd):
