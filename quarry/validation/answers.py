@@ -30,7 +30,8 @@ EXACT_CLASSES = ("cnt", "int")
 NUMERIC_CLASSES = ("num", "sum", "avg", "rat")
 
 
-def _passes(cls: str, e: Column, a: Column) -> Column:
+def passes(cls: str, e: Column, a: Column) -> Column:
+    """Whether an actual value meets an expected one by its tolerance class."""
     both_null = e.isNull() & a.isNull()
     if cls in TEXT_CLASSES:
         same = F.rtrim(e.cast("string")) == F.rtrim(a.cast("string"))
@@ -89,7 +90,7 @@ def diff(
                 F.lit(c).alias("column_name"),
                 F.col(f"e_{c}").cast("string").alias("expected"),
                 F.col(f"a_{c}").cast("string").alias("actual"),
-                _passes(classes.get(c, "str"), F.col(f"e_{c}"), F.col(f"a_{c}")).alias("ok"),
+                passes(classes.get(c, "str"), F.col(f"e_{c}"), F.col(f"a_{c}")).alias("ok"),
             )
             for c in values
         ]
