@@ -1,12 +1,14 @@
 """SimHash classes, repeated passages and test items against brute force on small rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm.components import component_roots
 from quarry.llm.decontamination import contained_items, without_contained_items
-from quarry.llm.repeated_passages import without_repeated_passages
+from quarry.llm.repeated_passages import anchored_runs, without_repeated_passages
 from quarry.llm.simhash import near_duplicate_classes, one_of_each_class, text_fingerprint, trie_self_join
+from quarry.llm.text_buffers import text_blocks
 
 SCHEMA = "doc_id long, text string, lang string, component_id string"
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
@@ -72,6 +74,14 @@ def test_kept_texts_are_not_shuffled(spark, rows, capsys):
     assert "LeftAnti" in above_filter and "text" in above_filter and "Exchange hashpartitioning" not in above_filter
 
 
+def test_anchors_spread_evenly():
+    block = next(text_blocks(pa.array([text(5, 20000)])))
+    _, first, last, anchor = anchored_runs(block, 50)
+    assert (last >= first).all() and first[0] == 0 and last[-1] == len(block.data) - 50
+    sixteenths = np.bincount(np.unique(anchor) >> np.uint64(60), minlength=16)
+    assert sixteenths.min() > 0.7 * sixteenths.mean()
+
+
 @pytest.mark.parametrize("hot_texts, bytes_per_group", [(1, 1 << 25), (2, 500), (1 << 16, 1000), (1 << 16, 1 << 25)])
 def test_repeated_passages(spark, rows, hot_texts, bytes_per_group, monkeypatch):
     monkeypatch.setattr("quarry.llm.repeated_passages.BYTES_PER_GROUP", bytes_per_group)
