@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.generate.tables import TABLE_ORDER, gen_table
 from quarry.sources.staging import stage
 
+#: Below this scale there are too few suppliers for each part to have four different ones.
+SMALLEST_SCALE = 0.01
+
 
 def dataset_frames(spark: SparkSession, sf: float, partitions: int | None = None) -> dict[str, DataFrame]:
     """The eight generated tables at scale ``sf``, named ``dss_<table>``."""
@@ -17,7 +20,11 @@ def dataset_frames(spark: SparkSession, sf: float, partitions: int | None = None
 def generate_dataset(spark: SparkSession, sf: float, output: str, partitions: int | None = None) -> DataFrame:
     """Write the eight tables at scale ``sf`` under ``output`` as Parquet,
     each committed with a completion marker; tables already complete are
-    skipped, so a stopped run resumes. Returns ``table_name, cnt``."""
+    skipped, so a stopped run resumes. Returns ``table_name, cnt``.
+
+    A scale under ``SMALLEST_SCALE`` is an error, as keys would not hold."""
+    if sf < SMALLEST_SCALE:
+        raise ValueError(f"the smallest scale with valid keys is {SMALLEST_SCALE}, not {sf}")
     report = stage(dataset_frames(spark, sf, partitions), output, "parquet")
     return report.select("table_name", "cnt")
 

@@ -109,6 +109,5 @@ def text_column_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The eight tables at the folder's scale (at least 0.01), written once."""
-    sf = max(scale_of(spark, folder), 0.01)
-    return generate_dataset(spark, sf, new_work_dir(spark, "dataset"))
+    """The eight tables at the folder's scale, written once."""
+    return generate_dataset(spark, scale_of(spark, folder), new_work_dir(spark, "dataset"))

@@ -3,6 +3,7 @@
 from quarry.operators.relational import (
     histogram_of_counts,
     not_in,
+    parts_by_size,
     replicated,
     replicated_if_small,
     top_k,
@@ -12,6 +13,7 @@ from quarry.operators.relational import (
 __all__ = [
     "histogram_of_counts",
     "not_in",
+    "parts_by_size",
     "replicated",
     "replicated_if_small",
     "top_k",

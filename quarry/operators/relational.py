@@ -28,6 +28,15 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
+PART_BYTES = 128 * 1024 * 1024
+
+
+def parts_by_size(df: DataFrame, least: int = 1, part_bytes: int = PART_BYTES) -> int:
+    """Into how many parts to write ``df`` so that none holds much more than
+    ``part_bytes`` of its estimated size; ``least`` for small tables."""
+    return max(least, -(-(estimated_bytes(df) or 0) // part_bytes))
+
+
 def replicated_if_small(df: DataFrame, max_bytes: int) -> tuple[DataFrame, bool]:
     """Broadcast ``df`` only when its estimated size is at most ``max_bytes``.
 

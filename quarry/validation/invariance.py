@@ -3,7 +3,7 @@
 A table is summarised by its row count, its largest key and an
 order-independent checksum: the exact decimal sum of a 64-bit hash of every
 row. The summaries of the table produced at several partition counts are
-compared with the one produced on a single partition.
+compared with the one produced on the fewest partitions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators import union_all
+from quarry.operators import parts_by_size, union_all
+from quarry.operators.relational import PART_BYTES
 from quarry.validation.checks import key_text
 
 
@@ -51,13 +52,18 @@ def check_invariance(
     return summaries.select("partitions", "cnt", "last_key", "checksum", F.coalesce(same, F.lit(False)).alias("same"))
 
 
-def rewritten_at(df: DataFrame, folder: str) -> Callable[[int], DataFrame]:
-    """A producer that rewrites ``df`` into ``n`` files under ``folder/p<n>``
-    (a fresh folder per count) and reads it back."""
+def rewritten_at(df: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> Callable[[int], DataFrame]:
+    """A producer that rewrites ``df`` on ``n`` partitions under ``folder/p<n>``
+    (a fresh folder per count) and reads it back.
+
+    A table of more than ``part_bytes`` is rewritten on ``n`` partitions for each
+    ``part_bytes``, so that no task has to write all of it.
+    """
+    parts = parts_by_size(df, part_bytes=part_bytes)
 
     def make(n: int) -> DataFrame:
         path = f"{folder.rstrip('/')}/p{n}"
-        df.repartition(n).write.parquet(path)
+        df.repartition(n * parts).write.parquet(path)
         return df.sparkSession.read.parquet(path)
 
     return make

@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.draws import MODULUS, jump, uniform
@@ -180,3 +181,8 @@ def test_calendar(spark):
     assert last.date_text == "1998-12-31" and last.week == 53
     leap = [r for r in cal if r.date_text == "1992-02-29"]
     assert leap and leap[0].day == 29
+
+
+def test_scales_without_valid_keys_are_refused(spark):
+    with pytest.raises(ValueError, match="smallest scale"):
+        generate_dataset(spark, 0.005, new_work_dir(spark, "too-small"))

@@ -7,6 +7,7 @@ from quarry.plans.business import pricing_summary
 from quarry.tables import Tables
 from quarry.validation import checks
 from quarry.validation.answers import PRICING_SUMMARY_CLASSES, diff, diff_all
+from quarry.operators import parts_by_size
 from quarry.validation.invariance import check_invariance, rewritten_at
 from quarry.validation.reference_sql import reference_sql
 from quarry.validation.sampling import segment_heads
@@ -115,6 +116,10 @@ def test_partition_invariance(spark, sf001):
     got = check_invariance(rewritten_at(lines, new_work_dir(spark, "inv")), ["l_orderkey", "l_linenumber"], (1, 3, 8)).collect()
     assert [r["partitions"] for r in sorted(got, key=lambda r: r["partitions"])] == [1, 3, 8]
     assert all(r["same"] for r in got) and got[0]["cnt"] == lines.count()
+    many = new_work_dir(spark, "inv-parts")
+    assert all(r["same"] for r in check_invariance(rewritten_at(lines, many, part_bytes=1 << 20), ["l_orderkey", "l_linenumber"], (1, 3)).collect())
+    parts = parts_by_size(lines, part_bytes=1 << 18)
+    assert parts > 1 and parts_by_size(lines) == 1 and parts_by_size(lines, 4) == 4
     # A producer that loses a row is caught.
     shrinking = lambda n: lines if n == 1 else lines.filter(F.col("l_linenumber") != 7)
     assert not all(r["same"] for r in check_invariance(shrinking, ["l_orderkey", "l_linenumber"], (1, 2)).collect())
