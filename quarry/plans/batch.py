@@ -37,12 +37,12 @@ def query_batch(t: Tables, params: Mapping[int, Mapping[str, object]] | None = N
 def deliver_batch(
     t: Tables, folder: str, params: Mapping[int, Mapping[str, object]] | None = None
 ) -> dict[int, str]:
-    """Write each answer set as JSON lines to ``<folder>/q<n>``; returns the
-    paths written."""
+    """Write each answer set as JSON lines to the new folder ``<folder>/q<n>``;
+    returns the paths written. An existing folder is an error."""
     out = {}
     for n, df in answer_sets(t, params).items():
         path = f"{folder.rstrip('/')}/q{n:02d}"
-        df.coalesce(1).write.mode("overwrite").json(path)
+        df.write.json(path)
         out[n] = path
     return out
 

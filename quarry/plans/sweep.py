@@ -6,8 +6,8 @@ once and joins it to the parameter table, tagging each contribution with its
 batch. The parameter table is expanded to one row per (batch, ship day,
 discount in hundredths) it covers, so the join is an equi-join on
 ``(l_shipdate, l_discount)``: each line meets exactly the batches whose
-window contains it. That table has at most 366 × 3 rows per batch, a bound
-fixed by the parameter list and independent of the data, so it is broadcast.
+window contains it. That table has at most 366 × 3 rows per batch, so it is
+broadcast unless there are very many batches.
 """
 
 from __future__ import annotations
@@ -48,11 +48,18 @@ def parameter_table(spark: SparkSession, batches: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, PARAMETER_SCHEMA)
 
 
-def forecast_revenue_sweep(t: Tables, batches: DataFrame | Sequence[tuple] = VALIDATION_BATCHES) -> DataFrame:
+#: Up to so many batches, about 1,100 rows each, are copied to every worker.
+REPLICATED_BATCHES = 500
+
+
+def forecast_revenue_sweep(
+    t: Tables, batches: DataFrame | Sequence[tuple] = VALIDATION_BATCHES, max_replicated: int = REPLICATED_BATCHES
+) -> DataFrame:
     """Forecast revenue for every batch of ``batches``: ``batch_id, revenue``.
 
     ``batches`` holds ``(batch_id, date, discount, quantity)``; revenue is
-    null for a batch no line qualifies for.
+    null for a batch no line qualifies for. More than ``max_replicated`` batches
+    are joined by a shuffle instead of being copied to every worker.
     """
     params = batches if isinstance(batches, DataFrame) else parameter_table(t.spark, batches)
     expanded = (
@@ -81,8 +88,9 @@ def forecast_revenue_sweep(t: Tables, batches: DataFrame | Sequence[tuple] = VAL
         where=(F.col("l_shipdate") >= bounds.select("lo").scalar())
         & (F.col("l_shipdate") < bounds.select("hi").scalar()),
     )
+    few = params.count() <= max_replicated
     hits = lines.join(
-        replicated(expanded),
+        replicated(expanded) if few else expanded.hint("merge"),
         (F.col("l_shipdate") == F.col("ship_day")) & (F.col("l_discount") == F.col("disc")),
     ).filter(F.col("l_quantity") < F.col("quantity"))
     revenue = hits.groupBy(F.col("batch_id").alias("hit_batch")).agg(

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from quarry.operators import union_all
 from quarry.plans.business import QUERIES
+from quarry.session import new_work_dir
 from quarry.tables import Tables
 from quarry.validation.answers import diff
 
@@ -63,11 +64,10 @@ def tolerance_classes(schema: T.StructType) -> dict[str, str]:
 
 
 def write_answer(df: DataFrame, path: str) -> None:
-    """Write one answer file (a folder holding one file): header, then rows
-    with cells separated by ``" | "``."""
+    """Write one answer as a folder of text files, each a header and then rows
+    with cells separated by ``|``. Read by name, the files keep the answer's order."""
     (
-        df.coalesce(1)
-        .write.option("header", "true")
+        df.write.option("header", "true")
         .option("sep", "|")
         .option("quote", "\u0000")
         .option("nullValue", "")
@@ -105,13 +105,16 @@ def verify_answers(
 ) -> DataFrame:
     """Run the business queries (all, or those ``numbers``) and compare each
     with its stored answer ``<expected_folder>/q<nn>``: ``query_id,
-    expected_rows, actual_rows, mismatches, verdict``."""
+    expected_rows, actual_rows, mismatches, verdict``.
+
+    Each answer is written to a fresh working folder first, so its query runs once."""
     params = params or {}
     reports = []
+    work = new_work_dir(t.spark, "answers")
     chosen = sorted(QUERIES) if numbers is None else sorted(numbers)
     for n in chosen:
-        query = QUERIES[n]
-        actual = query(t, **dict(params.get(n, {})))
+        QUERIES[n](t, **dict(params.get(n, {}))).write.parquet(f"{work}/q{n:02d}")
+        actual = t.spark.read.parquet(f"{work}/q{n:02d}")
         expected = read_answer(t.spark, f"{expected_folder.rstrip('/')}/q{n:02d}", actual.schema)
         classes = tolerance_classes(actual.schema)
         a, keys = _keyed(actual, ANSWER_KEYS[n])
