@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.maintain.refresh import OrderTables, refresh_sets
+from quarry.maintain.refresh import KEYS, OrderTables, refresh_sets
 from quarry.plans.business import QUERIES
 from quarry.plans.parameters import parameter_batches
 from quarry.session import new_work_dir
@@ -42,12 +42,19 @@ def _refresh_stream(t: Tables, tables: OrderTables) -> list[tuple]:
     return steps
 
 
-def _query_stream(t: Tables, tables: OrderTables, stream: int, order: Sequence[int], batch: int, arguments: Mapping[int, dict], folder: str) -> list[tuple]:
+def copy_free_tables(t: Tables) -> list[str]:
+    """Which order tables hold no repeated rows whatever refresh sets are applied. The stored base
+    has none, and sets add only rows whose key is absent; but a null key is never found present."""
+    keys = {"dss_orders": ("dss_new_orders", KEYS["orders"]), "dss_lineitem": ("dss_new_lineitem", KEYS["lineitem"])}
+    return [name for name, (new, key) in keys.items() if t[new].where(" or ".join(f"{k} is null" for k in key)).isEmpty()]
+
+
+def _query_stream(t: Tables, tables: OrderTables, stream: int, order: Sequence[int], batch: int, arguments: Mapping[int, dict], folder: str, copy_free: Sequence[str]) -> list[tuple]:
     steps = []
     for position, n in enumerate(order, 1):
         began = time.monotonic()
         seen = len(tables.applied())
-        state = t.with_tables(dss_orders=tables.read("orders", seen), dss_lineitem=tables.read("lineitem", seen))
+        state = t.with_tables(dss_orders=tables.read("orders", seen), dss_lineitem=tables.read("lineitem", seen)).free_of_copies(*copy_free)
         path = f"{folder}/stream{stream}/{position:02d}-q{n:02d}"
         answer = QUERIES[n](state, **arguments.get(n, {}))
         answer.write.parquet(path)
@@ -65,6 +72,7 @@ def throughput_streams(t: Tables, parameters: DataFrame, folder: str, streams: M
     """
     tables, batches = OrderTables(t.spark, f"{folder}/orders"), parameter_batches(parameters)
     tables.start(t)
+    copy_free = copy_free_tables(t)
 
     def in_pool(name: str, work: Callable[[], list[tuple]]) -> list[tuple]:
         t.spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
@@ -75,7 +83,7 @@ def throughput_streams(t: Tables, parameters: DataFrame, folder: str, streams: M
         for s, order in streams.items():
             # Each stream opens its own frames, as the table bundle remembers those it has opened.
             own = Tables.of(t.spark, **{name: t[name] for name in TABLE_NAMES})
-            running.append(pool.submit(in_pool, f"stream{s}", lambda s=s, order=order, own=own: _query_stream(own, tables, s, order, s + 1, batches.get(s + 1, {}), folder)))
+            running.append(pool.submit(in_pool, f"stream{s}", lambda s=s, order=order, own=own: _query_stream(own, tables, s, order, s + 1, batches.get(s + 1, {}), folder, copy_free)))
         steps = [step for future in running for step in future.result()]
     return t.spark.createDataFrame(steps, STEPS)
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from quarry.plans import business, variants
+from quarry.plans import business, streams, variants
 from quarry.tables import Tables
 from quarry.validation.sampling import segment_heads
 
@@ -83,3 +83,24 @@ def test_segment_heads_limit_before_shuffle(spark, sf001):
     keys = Tables.load(spark, sf001)["dss_delete_keys"]
     plan = executed(segment_heads(keys, "refresh_set", ["d_orderkey"], 100))
     assert "WindowGroupLimit" in plan
+
+
+def test_streams_look_for_repeated_rows_only_where_there_can_be_some(spark):
+    def new(orders, lines):
+        frames = {"dss_new_orders": spark.createDataFrame(orders, "o_orderkey long")}
+        return Tables.of(spark, **frames, dss_new_lineitem=spark.createDataFrame(lines, "l_orderkey long, l_linenumber int"))
+
+    assert streams.copy_free_tables(new([(1,)], [(1, 1)])) == ["dss_orders", "dss_lineitem"]
+    assert streams.copy_free_tables(new([(None,)], [(1, 1)])) == ["dss_lineitem"]
+    assert streams.copy_free_tables(new([(1,)], [(1, None)])) == ["dss_orders"]
+
+
+def test_tables_free_of_copies_are_not_shuffled_to_remove_them(spark):
+    rows = spark.range(5).selectExpr("id AS o_orderkey", "id % 2 AS o_custkey")
+    t = Tables.of(spark, dss_orders=rows.union(rows))
+    assert t.distinct("dss_orders", ["o_custkey"]).count() == 5
+    stored = t.with_tables(dss_orders=rows).free_of_copies("dss_orders")
+    found = stored.distinct("dss_orders", ["o_custkey"])
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(found.collect()) == [(i, i % 2) for i in range(5)]
+    assert stored.with_tables(dss_orders=rows.union(rows)).distinct("dss_orders").count() == 5
