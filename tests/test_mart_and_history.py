@@ -1,13 +1,16 @@
 """The sales mart against SQL, versions against replayed tables, and copies against rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans.mart import sales_mart_job
+from quarry.plans.mart import sales_mart, sales_mart_job
 from quarry.plans.reference_sql import reference_sql
 from quarry.schema import PROFILE_CHANGES
 from quarry.streaming.cdc import apply_changes
 from quarry.streaming.history import copy_changes, row_versions
+from quarry.tables import Tables
 from tests.oracle import assert_same, duck
 
 PAYLOAD = [c.name for c in PROFILE_CHANGES.columns[4:]]
@@ -19,6 +22,15 @@ def test_sales_mart(spark, request, folder_name):
     assert_same(sales_mart_job(spark, folder).collect(), duck(folder).execute(reference_sql("sales_mart")).fetchall(), ordered=False)
 
 
+def test_sales_mart_shuffles_lines_twice(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sales_mart(Tables.load(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"Exchange hashpartitioning\((?:coalesce\()?l_", plan)) == 2
+
+
 @pytest.mark.parametrize("block_size", [7, 1 << 16])
 def test_versions_give_every_past_table(spark, odd, block_size):
     feed = spark.read.parquet(f"{odd}/profile_changes.parquet")
