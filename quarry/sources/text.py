@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.relational import PART_BYTES
 from quarry.sources import fs
 
 WHOLE_NUMBER_COLUMNS = frozenset({"l_quantity"})
@@ -131,6 +132,14 @@ def line_text(df: DataFrame, sep: str = "|", trailing: bool = False, whole_numbe
     return F.concat(line, F.lit(sep)) if trailing else line
 
 
+def files_for_text(df: DataFrame, least: int = 1, file_bytes: int = PART_BYTES) -> int:
+    """Into how many text files to write ``df`` so that none holds much more than ``file_bytes``;
+    ``least`` for small tables. The text itself is measured: it can be many times as large as
+    the compressed table that it is written from."""
+    size = df.select(F.sum(F.octet_length(line_text(df, trailing=True)) + 1)).first()[0] or 0
+    return max(least, -(-size // file_bytes))
+
+
 def _write_lines(lines: DataFrame, folder: str, names: list[str]) -> list[str]:
     """Write the single-column ``lines`` frame, one output file per
     partition, and give the files the listed names inside ``folder``.

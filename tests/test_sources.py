@@ -13,6 +13,7 @@ from quarry.sources.jdbc import read_jdbc, write_jdbc
 from quarry.sources.staging import read_staged, stage
 from quarry.sources.text import (
     export_compressed,
+    files_for_text,
     read_compressed,
     read_delimited,
     read_tbl,
@@ -34,6 +35,14 @@ def local(path):
     return path.removeprefix("file:")
 
 
+def test_text_files_are_sized_by_their_text(spark):
+    stored = new_work_dir(spark, "repeated")
+    spark.range(1000).selectExpr("repeat('x', 99) AS c").coalesce(1).write.parquet(stored)
+    lines = spark.read.parquet(stored)  # a few hundred bytes, but 101 for each line as text
+    assert files_for_text(lines, file_bytes=10_100) == 10
+    assert files_for_text(lines, 4) == 4 and files_for_text(lines.limit(0)) == 1
+
+
 def test_tbl_round_trip_keeps_rows_and_chunk_names(spark, odd):
     lines = Tables.load(spark, odd).lineitem
     out = new_work_dir(spark, "t")
