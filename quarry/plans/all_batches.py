@@ -68,6 +68,7 @@ def sweep_all_queries(t: Tables, parameters: DataFrame, folder: str) -> DataFram
     namespace = f"sweep_{uuid.uuid4().hex[:10]}"
     create_namespace(t.spark, namespace, f"{folder}/tables")
     shared = colocate(t.with_tables(dss_orders=t.distinct("dss_orders"), dss_lineitem=t.distinct("dss_lineitem")), namespace)
+    shared = shared.free_of_copies("dss_orders", "dss_lineitem")
     asked: dict[tuple[int, str], list[int]] = {}
     for batch, queries in parameter_batches(parameters).items():
         for n, arguments in queries.items():

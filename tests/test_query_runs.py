@@ -1,6 +1,7 @@
 """Parameter batches of all queries, and query streams beside refresh sets."""
 
 import datetime as dt
+import functools
 from decimal import Decimal
 
 import pytest
@@ -59,6 +60,20 @@ def test_every_query_of_a_batch(spark, odd):
         assert {tuple(r)[2:] for r in alone if r.query_id == n} == cells(QUERIES[n](t, **values), ORDER[n])
 
 
+def test_a_batch_reads_shared_tables_without_looking_for_copies(spark, odd, monkeypatch):
+    plans, forecast = [], QUERIES[6]
+
+    @functools.wraps(forecast)
+    def observed(t, **bound):
+        plans.append(t.distinct("dss_lineitem")._jdf.queryExecution().executedPlan().toString())
+        return forecast(t, **bound)
+
+    monkeypatch.setitem(QUERIES, 6, observed)
+    parameters = spark.read.parquet(f"{odd}/dss_query_parameters.parquet").filter("batch_id = 1 and query_id = 6")
+    assert sweep_all_queries(Tables.load(spark, odd), parameters, new_work_dir(spark, "sweep")).count() == 1
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+
+
 def test_streams_see_whole_states(spark, odd):
     t = Tables.load(spark, odd)
     parameters = spark.read.parquet(f"{odd}/dss_query_parameters.parquet")
