@@ -35,6 +35,8 @@ TEXTS_PER_LANGUAGE = 4_000
 #: the same script mostly 0.2 to 0.5. In texts of under ``FEW_NGRAMS`` the two overlap.
 MIN_KNOWN = 0.55
 FEW_NGRAMS = 50
+#: So much text is looked up at once; its n-grams take some 50 times as much memory.
+BLOCK_BYTES = 1 << 18
 
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[128:] = np.arange(128, 256)
@@ -211,14 +213,21 @@ def in_known_language(df: DataFrame, filters: LanguageFilters | None, text_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            covered = [shared.value.covers(block.data, block.starts, min_known) for block in text_blocks(batch.column(len(columns)))]
-            yield batch.select(range(len(columns))).filter(pa.array(np.concatenate([np.zeros(0, bool), *covered])))
+            yield from _covered_rows(batch, shared.value, min_known)
 
     return rows.mapInArrow(run, df.schema)
 
 
+def _covered_rows(batch: pa.RecordBatch, filters: LanguageFilters, min_known: float) -> Iterator[pa.RecordBatch]:
+    """The rows whose text, in the last column, is covered, without that column. They come block
+    by block, so that a batch is never held twice."""
+    rows = batch.select(range(batch.num_columns - 1))
+    for block in text_blocks(batch.column(batch.num_columns - 1), BLOCK_BYTES):
+        yield rows.slice(block.first, len(block)).filter(pa.array(filters.covers(block.data, block.starts, min_known)))
+
+
 def _decisions(filters: LanguageFilters, texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    found = [filters.decide(block.data, block.starts) for block in text_blocks(texts)]
+    found = [filters.decide(block.data, block.starts) for block in text_blocks(texts, BLOCK_BYTES)]
     best, scores = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0))
     known = known.to_numpy(zero_copy_only=False).astype(bool)
     return np.where(known, best, len(filters.languages)), np.where(known, scores, 0.0)

@@ -4,10 +4,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm import languages
 from quarry.llm.fingerprints import fingerprint, likeness, with_paragraphs, without_paragraphs
 from quarry.llm.languages import identify_languages, in_known_language, learn_filters
 from quarry.llm.quality import document_quality_job, learn_quality, quality_scores
@@ -123,3 +125,14 @@ def test_segmentations_follow_their_probabilities():
     for (path, chance), value in estimate.items():
         if chance > 0.01:
             assert abs(drawn[path] / n - chance) < 0.01 and abs(value - chance) < 0.02
+
+
+def test_rows_in_known_languages_come_in_small_blocks():
+    words = ["known words " * 2000, "zzqx vvkj " * 2000]
+    grams = np.unique(np.concatenate([languages.ngrams(np.frombuffer(words[0].encode(), np.uint8), np.array([0, 24000]), n)[0] for n in languages.LENGTHS]))
+    filters = languages.LanguageFilters.of(["en"], grams, np.zeros(len(grams), np.int64))
+    texts = pa.array([words[i % 2] for i in range(100)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), texts, texts], ["id", "text", "lower"])
+    found = list(languages._covered_rows(batch, filters, 0.55))
+    assert [i for part in found for i in part.column("id").to_pylist()] == list(range(0, 100, 2))
+    assert len(found) > 5 and max(sum(map(len, part.column("text").to_pylist())) for part in found) <= languages.BLOCK_BYTES
