@@ -18,12 +18,15 @@ run again leaves at most a file that nobody reads.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import string
 import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +34,10 @@ import zstandard
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from quarry.llm.stored import stored
+from quarry.llm.text_buffers import TextBlock, text_blocks
 from quarry.session import new_work_dir
 
 MAGIC = b"QTOK1"
@@ -43,6 +47,17 @@ DOCUMENTS_PER_FILE = 20_000
 SAMPLE_DOCUMENTS = 2_000
 DICTIONARY_BYTES = 64 << 10
 CACHED_WORDS = 400_000
+#: Texts are encoded in blocks of about so many bytes.
+ENCODED_BYTES = 8 << 20
+#: The preparation of text for which words can be divided before they are encoded.
+NORMALIZER = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+WORD_PARTS = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -50,26 +65,116 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1) if "://" in uri or uri.startswith("file:") else os.path.abspath(uri))
 
 
+def _class_tables() -> tuple[np.ndarray, np.ndarray]:
+    """The class of each ASCII byte, and which pairs of bytes are letters."""
+    table = np.full(256, ODD, np.uint8)
+    table[0x21:0x7F] = SIGN
+    for characters, kind in ((string.ascii_letters, LETTER), (string.digits, DIGIT), (" \n", BLANK)):
+        table[list(characters.encode())] = kind
+    pairs = np.zeros(1 << 16, bool)
+    for c in (*range(0xC0, 0x130), *range(0x131, 0x180), *range(0x400, 0x482), *range(0x48A, 0x500)):
+        pairs[int.from_bytes(chr(c).encode())] = chr(c).isalpha()
+    return table, pairs
+
+
+BLANK, LETTER, SIGN, DIGIT, ODD = range(5)
+CLASSES, LETTER_PAIRS = _class_tables()
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that treats the words between blanks one by one,
-    remembering the ids of words seen before."""
+    """Encodes texts with a tokenizer that treats the words between blanks one by one.
+
+    Each different word of a block of texts is encoded once, and words seen before are
+    remembered. If the tokenizer divides words as ``WORD_PARTS`` does, plain words are divided
+    first: many words consist of few different parts, and the tokenizer's model encodes many
+    parts in one call. Plain are Latin and Cyrillic letters, digits and ASCII signs, for which
+    lower case and composed form do not depend on what is beside them. Words with any other
+    character, a short form such as "'s" or a token matched as a whole go through the whole
+    tokenizer.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.kind = f"<u{self.width}"
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str], end_id: int) -> list[bytes]:
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        spec, suffix = json.loads(self.tokenizer.to_str()), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.model = None
+        if suffix and (spec["normalizer"], spec["pre_tokenizer"]) == (NORMALIZER, WORD_PARTS):
+            self.model = Tokenizer(self.tokenizer.model)
+            self.model.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.ends_part = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.ends_part[[i for token, i in self.model.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
         """The ids of each text and the end id, as little-endian numbers of ``width`` bytes."""
-        kind = f"<u{self.width}"
-        words = [text.replace("\n", " ").split(" ") for text in texts]
+        end = np.array([end_id], self.kind).tobytes()
+        for block in text_blocks(texts, ENCODED_BYTES):
+            if not len(block.data):
+                yield from [end] * len(block)
+                continue
+            starts, data, odd = self._parts(block)
+            offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+            parts = pa.StringArray.from_buffers(len(starts), offsets, pa.py_buffer(data)).dictionary_encode()
+            places, different = parts.indices.to_numpy(), parts.dictionary.to_pylist()
+            whole = np.zeros(len(different), bool)
+            whole[places[odd]] = True
+            self._learn(different, whole)
+            ids = pa.array(map(self.known.__getitem__, different), pa.large_binary()).take(parts.indices)
+            ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(starts, block.starts)].tolist()
+            content = memoryview(ids.buffers()[2] or b"")
+            for a, b in zip(ends, ends[1:]):
+                yield bytes(content[a:b]) + end
+
+    def _parts(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where words, parts of plain words and blanks start; the text with plain words in
+        lower case; which of the starts are those of words to be encoded whole."""
+        data = block.data
+        kinds = CLASSES[data]
+        high = np.flatnonzero(data[:-1] >= 0xC0)
+        letters = high[LETTER_PAIRS[data[high].astype(np.uint16) << 8 | data[high + 1]]]
+        kinds[letters] = kinds[letters + 1] = LETTER
+        quotes = np.flatnonzero(data[:-1] == ord("'"))
+        kinds[quotes[np.isin(LOWER[data[quotes + 1]], list(b"stmdrvl"))]] = ODD
+        content = data.tobytes()
+        for token in self.special:
+            at = content.find(token)
+            while at >= 0:
+                kinds[at] = ODD
+                at = content.find(token, at + 1)
+        blank = kinds == BLANK
+        words = np.ones(len(data), bool)
+        np.not_equal(blank[1:], blank[:-1], out=words[1:])
+        words[block.starts[block.starts < len(data)]] = True
+        at = np.flatnonzero(words)
+        if self.model is None:
+            return at, data, ~blank[at]
+        whole = np.repeat(np.maximum.reduceat(kinds, at) == ODD, np.diff(at, append=len(data)))
+        parts = kinds == DIGIT
+        parts[1:] |= kinds[1:] != kinds[:-1]
+        at = np.flatnonzero(words | parts & ~whole)
+        return at, np.where(whole, data, LOWER[data]), whole[at]
+
+    def _learn(self, different: list[str], whole: np.ndarray) -> None:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list({w for ws in words for w in ws}.difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, kind).tobytes()
-        end, known = np.array([end_id], kind).tobytes(), self.known
-        return [b"".join([known[w] for w in ws]) + end for ws in words]
+        new: tuple[list[str], list[str]] = ([], [])
+        for part, kind in zip(different, whole.tolist()):
+            if part not in self.known:
+                new[kind].append(part)
+        for word, found in zip(new[True], self.tokenizer.encode_batch_fast(new[True], add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, self.kind).tobytes()
+        blanks = [x for x in new[False] if x[0] in " \n"]
+        self.known.update(dict.fromkeys(blanks, b""))
+        parts = [x for x in new[False] if x[0] not in " \n"]
+        groups = [parts[i : i + 100] for i in range(0, len(parts), 100)]
+        if groups:
+            for group, found in zip(groups, self.model.encode_batch_fast([" ".join(g).lower() for g in groups], add_special_tokens=False)):
+                ids = np.array(found.ids, self.kind)
+                ends, content = ((np.flatnonzero(self.ends_part[ids]) + 1) * self.width).tolist(), ids.tobytes()
+                self.known.update(zip(group, (content[a:b] for a, b in zip([0, *ends], ends)), strict=True))
 
 
 @lru_cache(maxsize=2)
@@ -86,7 +191,7 @@ def trained_dictionary(df: DataFrame, tokenizer_path: str, end_id: int = END_ID)
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(word_encoder(tokenizer_path).encode(batch.column(1).to_pylist(), end_id), pa.binary())], ["ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(word_encoder(tokenizer_path).encode(batch.column(1), end_id), pa.binary())], ["ids"])
 
     samples = [r.ids[: 64 << 10] for r in sample.mapInArrow(ids, "ids binary").collect()]
     try:
@@ -121,9 +226,9 @@ def write_token_files(
         encoder = word_encoder(tokenizer_path)
         packer = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(dictionary))
         for batch in batches:
+            encoded = encoder.encode(batch.column(1), end_id)
             for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                ids = encoder.encode(part.column(1).to_pylist(), end_id)
+                part, ids = batch.slice(at, 500), list(islice(encoded, 500))
                 sizes = pa.array([len(x) // encoder.width for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), sizes, pa.array([packer.compress(x) for x in ids], pa.binary())], ["id", "range", "n_tokens", "frame"])
 

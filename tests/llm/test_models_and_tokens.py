@@ -1,6 +1,7 @@
 """Language and quality models on held-out texts; exact round trips of tokens and pieces."""
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from quarry.llm.fingerprints import fingerprint, likeness, with_paragraphs, with
 from quarry.llm.languages import identify_languages, in_known_language, learn_filters
 from quarry.llm.quality import document_quality_job, learn_quality, quality_scores
 from quarry.llm.subwords import Lattice, decode_pieces, piece_model_path, sample_segmentations, sampled_paths, vocabulary
-from quarry.llm.token_files import TokenReader, read_token_files, write_token_files
+from quarry.llm.token_files import TokenReader, WordEncoder, read_token_files, write_token_files
 from quarry.session import new_work_dir
 
 ODD = [(1, "Hello  the world\n x é😀 ▁", "en"), (2, None, None), (3, "", "en"), (4, "a", None), (7, "word " * 5000 + "x" * 3000, "en"), (9, "123 ...", None)]
@@ -99,6 +100,25 @@ def test_token_files_round_trip(spark, odd_rows):
     assert write_token_files(odd_rows.limit(0), new_work_dir(spark, "tokens"), path)[0].count() == 0
 
 
+def test_words_are_encoded_as_the_tokenizer_does():
+    # Random characters, made up for this test.
+    path, draw = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(1)
+    pools = ["'strevmldSTREVMLD.1<> \n", "aZ9éÉİßſÆ×÷Жй҂Σς\u0301\u0308\u00a0\t\r中ª²“”… '.<|"]
+    texts = ["".join(draw.choices(pool, k=draw.randrange(30))) for pool in pools for _ in range(5000)]
+    texts += ["", "a<|endoftext|>b <|ENDOFTEXT|>", "it'", "s", "l'", "l</w>", ""]
+    expected = [[*x.ids, 1] for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u2").tolist() for x in WordEncoder(path).encode(pa.array(texts), 1)] == expected
+
+
+def test_words_of_few_parts_are_not_encoded_one_by_one():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    names = ["north", "south", "east", "west", "hill", "river", "lake", "wood", "stone", "field"]
+    words = [f"{a}-{b}_{c}" for a in names for b in names for c in names]
+    ids = next(encoder.encode(pa.array([" ".join(words)]), 1))
+    assert np.frombuffer(ids, "<u2").tolist() == [*encoder.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, 1]
+    assert len(encoder.known) == len(names) + len("-_ ")
+
+
 def test_segmentations_decode_to_the_text(spark, odd_rows):
     found = sample_segmentations(odd_rows, piece_model_path(), samples=3)
     rows = decode_pieces(found, piece_model_path()).collect()
