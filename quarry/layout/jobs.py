@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +26,15 @@ COLOCATED = {
 parts with supply rows."""
 
 
-def colocate(t: Tables, namespace: str, buckets: int = BUCKETS) -> Tables:
+def colocate(t: Tables, namespace: str, buckets: int = BUCKETS, sort_by: Mapping[str, str] = MappingProxyType({})) -> Tables:
     """``t`` with the four co-located tables written to ``namespace`` and read from there.
 
-    Queries on the result join them, and count repeated rows once, without a shuffle.
+    Queries on the result join them, and count repeated rows once, without a shuffle. Buckets are
+    sorted by their key, or by the column that ``sort_by`` names for the table: filters on that
+    column then skip most pages of each file.
     """
-    return t.with_tables(**{n: write_bucketed(t[n], f"{namespace}.{n}", k, buckets) for n, k in COLOCATED.items()})
+    stored = {n: write_bucketed(t[n], f"{namespace}.{n}", k, buckets, sort_by.get(n)) for n, k in COLOCATED.items()}
+    return t.with_tables(**stored)
 
 
 def orders_with_lines(t: Tables) -> DataFrame:

@@ -25,12 +25,13 @@ from quarry.operators.relational import estimated_bytes
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, sort_by: str | None = None) -> DataFrame:
     """Save ``df`` as catalog table ``table`` (``namespace.name``) in
-    ``buckets`` buckets on ``key``, each sorted by ``key``; returns the table.
+    ``buckets`` buckets on ``key``, each sorted by ``sort_by`` (default:
+    ``key``); returns the table.
 
     Rows are dealt by bucket before they are written, so each bucket is one file."""
-    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(sort_by or key).saveAsTable(table)
     return df.sparkSession.table(table)
 
 

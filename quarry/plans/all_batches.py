@@ -32,6 +32,8 @@ ORDER = {
     16: "-supplier_cnt p_brand p_type p_size", 17: "", 18: "-o_totalprice o_orderdate o_orderkey", 19: "", 20: "s_name",
     21: "-numwait s_name", 22: "cntrycode",
 }
+#: Most queries ask for a period, so stored rows are sorted by date and other periods are skipped.
+DATES = {"dss_orders": "o_orderdate", "dss_lineitem": "l_shipdate"}
 CONCURRENT = 6
 CELLS = "batch_id bigint, query_id int, row_no bigint, column_name string, text_value string, number_value double"
 
@@ -67,7 +69,7 @@ def sweep_all_queries(t: Tables, parameters: DataFrame, folder: str) -> DataFram
     """
     namespace = f"sweep_{uuid.uuid4().hex[:10]}"
     create_namespace(t.spark, namespace, f"{folder}/tables")
-    shared = colocate(t.with_tables(dss_orders=t.distinct("dss_orders"), dss_lineitem=t.distinct("dss_lineitem")), namespace)
+    shared = colocate(t.with_tables(dss_orders=t.distinct("dss_orders"), dss_lineitem=t.distinct("dss_lineitem")), namespace, sort_by=DATES)
     shared = shared.free_of_copies("dss_orders", "dss_lineitem")
     asked: dict[tuple[int, str], list[int]] = {}
     for batch, queries in parameter_batches(parameters).items():

@@ -5,6 +5,7 @@ import functools
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.maintain.refresh import OrderTables, apply_all
 from quarry.plans.all_batches import ORDER, sweep_all_queries
@@ -74,6 +75,24 @@ def test_a_batch_reads_shared_tables_without_looking_for_copies(spark, odd, monk
     assert len(plans) == 1 and "Aggregate" not in plans[0]
 
 
+def test_a_batch_reads_tables_whose_files_are_sorted_by_date(spark, odd, monkeypatch):
+    dates, forecast = {}, QUERIES[6]
+
+    @functools.wraps(forecast)
+    def observed(t, **bound):
+        for r in t.lineitem.selectExpr("input_file_name() file", "l_shipdate").union(t.orders.selectExpr("input_file_name()", "o_orderdate")).collect():
+            dates.setdefault(r.file, []).append((r.l_shipdate is not None, r.l_shipdate))
+        return forecast(t, **bound)
+
+    monkeypatch.setitem(QUERIES, 6, observed)
+    parameters = spark.read.parquet(f"{odd}/dss_query_parameters.parquet").filter("batch_id = 1 and query_id = 6")
+    t = Tables.load(spark, odd)
+    undated = t.lineitem.limit(3).withColumns({"l_orderkey": F.lit(-1).cast("long"), "l_shipdate": F.lit(None).cast("date")})
+    found = sweep_all_queries(t.with_tables(dss_lineitem=t.lineitem.union(undated)), parameters, new_work_dir(spark, "sweep"))
+    assert {tuple(r)[2:] for r in found.collect()} == cells(forecast(t, **parameter_batches(parameters)[1][6]), ORDER[6])
+    assert any(len(own) > 1 for own in dates.values()) and all(own == sorted(own) for own in dates.values())
+
+
 def test_streams_see_whole_states(spark, odd):
     t = Tables.load(spark, odd)
     parameters = spark.read.parquet(f"{odd}/dss_query_parameters.parquet")
