@@ -23,7 +23,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import (
@@ -471,7 +471,10 @@ def top_supplier(t: Tables, date: str = "1996-01-01") -> DataFrame:
     revenue = supplier_revenue(t, date)
     best = revenue.agg(F.max("total_revenue").alias("m"))
     top = revenue.filter(F.col("total_revenue") == best.scalar())
-    out = top.join(t.supplier, F.col("supplier_no") == F.col("s_suppkey")).select(
+    # A plain equality would drop lines without a supplier from one use of the revenue only, and
+    # Spark would then add it up twice.
+    suppliers = t.supplier.filter(F.col("s_suppkey").isNotNull())
+    out = top.join(suppliers, F.col("supplier_no").eqNullSafe(F.col("s_suppkey"))).select(
         "s_suppkey", "s_name", "s_address", "s_phone", "total_revenue"
     )
     return out.orderBy("s_suppkey")
@@ -520,15 +523,18 @@ def small_quantity_revenue(
         ["l_partkey", "l_quantity", "l_extendedprice"],
         among=(parts, F.col("l_partkey") == F.col("p_partkey")),
     )
-    per_part = lines.groupBy(F.col("l_partkey").alias("a_partkey")).agg(
-        F.sum("l_quantity").alias("qty_sum"), F.count(F.lit(1)).alias("qty_cnt")
-    )
-    small = lines.join(per_part, F.col("l_partkey") == F.col("a_partkey")).filter(
-        F.col("l_quantity") * F.col("qty_cnt") * F.lit(5) < F.col("qty_sum")
-    )
-    return small.agg(
-        exact_ratio(F.sum("l_extendedprice"), F.lit(7)).alias("avg_yearly")
-    )
+    # Lines are first summed up by part and quantity, so a window over a part holds few rows.
+    part = Window.partitionBy("l_partkey")
+    by_quantity = lines.groupBy("l_partkey", "l_quantity").agg(
+        F.sum("l_extendedprice").alias("price"), F.count(F.lit(1)).alias("cnt")
+    )
+    small = by_quantity.select(
+        "l_quantity",
+        "price",
+        F.sum(F.col("l_quantity") * F.col("cnt")).over(part).alias("qty_sum"),
+        F.sum("cnt").over(part).alias("qty_cnt"),
+    ).filter(F.col("l_quantity") * F.col("qty_cnt") * F.lit(5) < F.col("qty_sum"))
+    return small.agg(exact_ratio(F.sum("price"), F.lit(7)).alias("avg_yearly"))
 
 
 def large_volume_customer(

@@ -52,6 +52,28 @@ def _suppliers(spark, n):
     return spark.createDataFrame(rows, SUPPLIER.struct())
 
 
+def test_small_quantities_are_held_against_all_lines_of_their_part(spark):
+    # Made-up lines of one part: two small ones (one of them stored twice), three large ones and one without a quantity.
+    rows = [line(1, 1, qty="1", price="70.00")] * 2 + [line(1, 2, qty="1", price="7.00"), line(2, 9, qty="1", price="5.00")]
+    rows += [line(3, n, qty="50") for n in (1, 2, 3)] + [line(4, 1, part=2, qty="1")]
+    lines = lines_df(spark, rows).withColumn("l_quantity", F.when(F.col("l_linenumber") != 9, F.col("l_quantity")))
+    parts = spark.createDataFrame([(1, "Brand#23", "MED BOX"), (2, "Brand#11", "MED BOX")], "p_partkey long, p_brand string, p_container string")
+    t = Tables.of(spark, dss_lineitem=lines, dss_part=parts)
+    assert business.small_quantity_revenue(t).first().avg_yearly == 11.0
+    assert business.small_quantity_revenue(t, brand="Brand#99").first().avg_yearly is None
+
+
+def test_top_supplier_with_ties_and_lines_without_a_supplier(spark):
+    # Made-up lines: suppliers 1 and 2 share the largest revenue; later, lines without a supplier have more.
+    ship = {"ship": D(1996, 2, 1)}
+    lines = lines_df(spark, [line(1, 1, supp=1, **ship), line(1, 2, supp=2, **ship), line(1, 3, supp=3, price="99.00", **ship), line(2, 1, supp=9, price="500.00", **ship)])
+    t = Tables.of(spark, dss_lineitem=lines.filter("l_suppkey <> 9"), dss_supplier=_suppliers(spark, 3))
+    assert [r.s_suppkey for r in business.top_supplier(t).collect()] == [1, 2]
+    unknown = lines.withColumn("l_suppkey", F.when(F.col("l_suppkey") != 9, F.col("l_suppkey")))
+    nobody = _suppliers(spark, 3).union(_suppliers(spark, 1).withColumn("s_suppkey", F.lit(None).cast("long")))
+    assert business.top_supplier(t.with_tables(dss_lineitem=unknown, dss_supplier=nobody)).collect() == []
+
+
 def _nations(spark):
     return spark.createDataFrame([(20, "ULDREN", 4, None), (1, "OTHER", 1, None)], NATION.struct())
 

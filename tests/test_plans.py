@@ -79,6 +79,13 @@ def test_copies_are_combined_before_the_shuffle(spark, sf001):
     assert len(dedup) == 2  # a map-side partial distinct, then the final one after the exchange
 
 
+def test_lines_are_scanned_once_to_compare_them_with_their_total(spark, sf001):
+    t = Tables.load(spark, sf001).free_of_copies("dss_lineitem")
+    assert executed(business.small_quantity_revenue(t)).split("== Initial Plan ==")[1].count("FileScan parquet [l_") == 1
+    # The largest revenue is found in a subquery, which takes over the sums of the main query.
+    assert "ReusedExchange" in executed(business.top_supplier(t))
+
+
 def test_segment_heads_limit_before_shuffle(spark, sf001):
     keys = Tables.load(spark, sf001)["dss_delete_keys"]
     plan = executed(segment_heads(keys, "refresh_set", ["d_orderkey"], 100))
