load_with_keys: move each row once instead of twice

Symptom: The keyed load shuffled about seven times the size of its compressed input.
Evidence: Over 0.09 GB it wrote 597 MB and read 853 MB of shuffle. Lines were dealt by all columns to drop copies and again by primary key to mark failing keys, although hardly any failed.
Fix: Rows are dealt by primary key once; windows there drop copies and find keys that several rows share. Values without a parent are stored first, so Spark knows their number and moves rows for them only if there are too many to broadcast. Published and quarantined rows are written side by side without sorting them.
Effect: at 1 GB of input CPU 939 -> 722 s, shuffle 5.97 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.47 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 3799 -> 2704 s, shuffle 37.56 -> 19.51 GB, spill 0.00 -> 0.16 GB, read 9.83 -> 9.13 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 1099 -> 706 s, shuffle 7.58 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.37 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 470 -> 286 MB.

@@ -6,16 +6,18 @@ primary key has a null part or belongs to several different rows, of which none
 be right. As later tables are checked against what was published, quarantine passes down: an
 order without a customer takes its lines along.
 
-References are checked by their distinct values, which Spark combines before the shuffle, so
-a parent that very many rows refer to is looked up once.
+Rows are moved once, to the task of their primary key, where copies and keys that several rows
+share lie side by side. References are checked by their distinct values, which Spark combines
+before the shuffle, so a parent that very many rows refer to is looked up once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.schema import BENCHMARK_TABLES, TableSpec
@@ -24,6 +26,7 @@ from quarry.tables import Tables
 from quarry.validation.checks import check_foreign_keys, check_primary_keys
 
 PRIMARY_KEY = "primary key"
+WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 COUNTS = "table_name string, rows_in bigint, copies bigint, quarantined bigint, published bigint"
 
 
@@ -31,29 +34,58 @@ class KeysBroken(RuntimeError):
     """A published table fails one of its keys."""
 
 
-def _failing(rows: DataFrame, spec: TableSpec, published: Tables) -> list[tuple[str, list[str], DataFrame]]:
-    """For each key of a table its name, its columns and the values that fail it."""
-    keys = list(spec.primary_key)
-    null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    failing = [(PRIMARY_KEY, keys, rows.groupBy(*keys).count().filter(null | (F.col("count") > 1)).select(*keys))]
+def _failing(rows: DataFrame, spec: TableSpec, published: Tables, folder: str) -> list[tuple[str, list[str], DataFrame]]:
+    """For each reference of a table its name, its columns and the values without a parent.
+
+    The values are written below ``folder`` first. Spark then knows how many there are when it
+    plans to mark rows with them, and only moves the rows if there are too many to broadcast."""
+    failing = []
     for name, columns, parent, parent_keys in spec.foreign_keys:
         known = published[parent].select(*[F.col(p).alias(c) for p, c in zip(parent_keys, columns)])
-        failing.append((name, list(columns), rows.select(*columns).dropna().distinct().join(known, list(columns), "left_anti")))
+        values = rows.select(*columns).dropna().distinct().join(known, list(columns), "left_anti")
+        values.write.parquet(f"{folder}/{name}")
+        failing.append((name, list(columns), rows.sparkSession.read.schema(values.schema).parquet(f"{folder}/{name}")))
     return failing
 
 
+def _distinct_by_key(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, Column]:
+    """A table's distinct rows, dealt by primary key, and whether a row's key is null in part or
+    belongs to other rows too. One shuffle serves both."""
+    same_key = Window.partitionBy(*spec.primary_key)
+    in_order = same_key.orderBy(*spec.column_names)
+    # Copies share a rank, and the first of them has it as its row number.
+    ranked = rows.withColumns({"_rank": F.rank().over(in_order), "_number": F.row_number().over(in_order)})
+    ranked = ranked.withColumn("_last_rank", F.max("_rank").over(same_key)).filter("_rank = _number")
+    null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in spec.primary_key])
+    return ranked, null | (F.col("_last_rank") > 1)
+
+
+@contextmanager
+def _two_files_at_once(spark: SparkSession) -> Iterator[None]:
+    """Lets a task write published and quarantined rows side by side, instead of sorting them first."""
+    before = spark.conf.get(WRITERS)
+    spark.conf.set(WRITERS, "2")
+    try:
+        yield
+    finally:
+        spark.conf.set(WRITERS, before)
+
+
 def load_table(rows: DataFrame, spec: TableSpec, published: Tables, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write a table's distinct rows to ``folder`` and return those published and those
-    quarantined, the latter with ``failed_keys``."""
-    rows = rows.select(*spec.column_names).distinct()
-    marked, names = rows, []
-    for i, (name, columns, values) in enumerate(_failing(rows, spec, published)):
+    quarantined, the latter with ``failed_keys``. Values without a parent are written beside it."""
+    rows = rows.select(*spec.column_names)
+    marked, key_fails = _distinct_by_key(rows, spec)
+    names = [F.when(key_fails, PRIMARY_KEY)]
+    for i, (name, columns, values) in enumerate(_failing(rows, spec, published, f"{folder}-without-parent")):
         values = values.select(*[F.col(c).alias(f"_{i}_{c}") for c in columns], F.lit(name).alias(f"_failed_{i}"))
-        same = [F.col(c).eqNullSafe(F.col(f"_{i}_{c}")) for c in columns]
+        same = [F.col(c) == F.col(f"_{i}_{c}") for c in columns]
         marked = marked.join(values, reduce(lambda a, b: a & b, same), "left")
         names.append(F.col(f"_failed_{i}"))
     failed = F.concat_ws(",", *names)
-    marked.select(*spec.column_names, failed.alias("failed_keys"), (failed == "").alias("published")).write.partitionBy("published").parquet(folder)
+    marked = marked.select(*spec.column_names, failed.alias("failed_keys"), (failed == "").alias("published"))
+    with _two_files_at_once(rows.sparkSession):
+        marked.write.partitionBy("published").parquet(folder)
     schema = spec.struct().add("failed_keys", "string").add("published", "boolean")
     stored = rows.sparkSession.read.schema(schema).parquet(folder)
     return stored.filter("published").drop("failed_keys", "published"), stored.filter("not published").drop("published")

@@ -6,6 +6,7 @@ import pytest
 
 from quarry.schema import BENCHMARK_TABLES
 from quarry.session import new_work_dir
+from quarry.sources import keyed_load
 from quarry.sources.keyed_load import load_with_keys
 from quarry.tables import Tables
 from tests.oracle import duck
@@ -71,3 +72,17 @@ def test_rows_that_share_a_primary_key_are_quarantined(spark, odd):
     _, bad, counts = load_with_keys(t.with_tables(dss_region=t.region.union(other)), new_work_dir(spark, "keyed"))
     assert {(r.r_regionkey, r.failed_keys) for r in bad["dss_region"].collect()} == {(1, "primary key")}
     assert {r.table_name: r.quarantined for r in counts.collect()}["dss_nation"] > 0
+
+
+def test_rows_are_moved_once_to_drop_copies_and_check_their_key(spark):
+    spec = BENCHMARK_TABLES[0]
+    # Made-up regions: one stored three times, two that share a key, and two without one.
+    regions = [(1, "a", None)] * 3 + [(2, "b", None), (2, "b", "other"), (None, "c", None), (None, "d", None), (None, "d", None)]
+    rows = spark.createDataFrame(regions, "r_regionkey long, r_name string, r_comment string")
+    marked, key_fails = keyed_load._distinct_by_key(rows, spec)
+    found = marked.select("r_regionkey", "r_name", "r_comment", key_fails.alias("fails"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert Counter(map(tuple, found.collect())) == Counter((*r, r[0] != 1) for r in set(regions))
+    good, bad = keyed_load.load_table(rows, spec, Tables.of(spark), new_work_dir(spark, "keyed"))
+    assert (good.count(), bad.count()) == (1, 4)
+    assert spark.conf.get(keyed_load.WRITERS) == "0"
